@@ -27,3 +27,9 @@ CODE_ENDPOINT = "/api/scan/code"
 REPO_ENDPOINT = "/api/scan/repo"
 
 FINDING_TYPE = "array<struct<file:string,vulnerability:string,confidence:double>>"
+
+# Verdict texts of the four vulnerability classes, as logged in scan results.
+SQL_VERDICT = "SQL Injection"
+COMMAND_VERDICT = "Command Injection"
+EVAL_VERDICT = "Unsafe eval() usage"
+XSS_VERDICT = "Cross-Site Scripting (XSS)"
