@@ -48,7 +48,7 @@ def repo_coordinates(url: Column | str) -> dict[str, Column]:
     """
     u = _col(url)
     accepted = u.isNotNull() & u.startswith(GITHUB_PREFIX)
-    trimmed = F.replace(F.regexp_replace(u, "/+$", ""), F.lit(".git"), F.lit(""))
+    trimmed = F.replace(F.regexp_replace(u, "/+\\z", ""), F.lit(".git"), F.lit(""))
     parts = F.split(trimmed, "/", -1)
     parsable = F.size(parts) >= 5
     owner = F.element_at(parts, -2)

@@ -102,3 +102,53 @@ def canonical_repo_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("submitted_at").alias("first_submitted_at"),
         F.max("submitted_at").alias("last_submitted_at"),
         F.min_by("target_id", F.struct("submitted_at", "target_id")).alias("first_target_id")))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_PARSED_SQL = """
+    SELECT request_id, endpoint, received_at,
+           is_object,
+           CASE WHEN is_object AND json_type(j, '$.code') = 'VARCHAR'
+                THEN json_extract_string(j, '$.code') ELSE '' END AS code,
+           CASE WHEN is_object AND json_type(j, '$.url') = 'VARCHAR'
+                THEN json_extract_string(j, '$.url') ELSE '' END AS url
+    FROM (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM (
+          SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j
+          FROM (SELECT DISTINCT ON (request_id) * FROM scan_requests)))"""
+_VALIDATED_SQL = f"""
+    SELECT *, CASE WHEN reject_reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status FROM (
+      SELECT *, CASE WHEN NOT is_object THEN 'invalid_body'
+                     WHEN endpoint = '/api/scan/code' AND code = '' THEN 'no_code'
+                     WHEN endpoint = '/api/scan/repo' AND (url = '' OR NOT starts_with(url, 'https://github.com/'))
+                       THEN 'bad_url' END AS reject_reason
+      FROM ({_PARSED_SQL}))"""
+
+PARSE_REQUESTS_SQL = f"""
+SELECT request_id, endpoint, code, url, received_at::TIMESTAMP AS received_at FROM ({_PARSED_SQL})"""
+
+VALIDATE_REQUESTS_SQL = f"SELECT request_id, endpoint, status, reject_reason FROM ({_VALIDATED_SQL})"
+
+REQUEST_OUTCOMES_DAILY_SQL = f"""
+SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, endpoint, status, reject_reason, count(*)::BIGINT AS n
+FROM ({_VALIDATED_SQL}) GROUP BY ALL"""
+
+_COORD_SQL = """
+    SELECT *, CASE WHEN NOT coalesce(starts_with(repo_url, 'https://github.com/'), false) THEN 'rejected'
+                   WHEN len(parts) < 5 THEN 'unparseable' ELSE 'ok' END AS status
+    FROM (SELECT target_id, repo_url, submitted_at,
+                 string_split(replace(rtrim(repo_url, '/'), '.git', ''), '/') AS parts FROM scan_targets)"""
+
+REPO_COORDINATES_SQL = f"""
+SELECT target_id, repo_url, status,
+       CASE WHEN status = 'ok' THEN parts[-2] END AS owner,
+       CASE WHEN status = 'ok' THEN parts[-1] END AS repo,
+       CASE WHEN status = 'ok' THEN 'https://api.github.com/repos/' || parts[-2] || '/' || parts[-1] || '/zipball/HEAD' END
+         AS archive_url
+FROM ({_COORD_SQL})"""
+
+CANONICAL_REPO_SUBMISSIONS_SQL = f"""
+SELECT parts[-2] AS owner, parts[-1] AS repo, count(*)::BIGINT AS n_submissions,
+       min(submitted_at)::TIMESTAMP AS first_submitted_at, max(submitted_at)::TIMESTAMP AS last_submitted_at,
+       first(target_id ORDER BY submitted_at, target_id) AS first_target_id
+FROM ({_COORD_SQL}) WHERE status = 'ok' GROUP BY 1, 2"""

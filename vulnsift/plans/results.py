@@ -244,3 +244,131 @@ def export_scan_results_json(spark: SparkSession, base_dir: str, output_dir: str
     ).json(path)
     return back.select("result_id", "target", "files_scanned",
                        F.size("vulnerabilities").cast("int").alias("n_findings"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_SCANS_SQL = "SELECT DISTINCT ON (result_id) * FROM scan_results"
+_LATEST_SQL = f"""
+    SELECT * EXCLUDE (rn, n) FROM (
+        SELECT *, row_number() OVER (PARTITION BY target ORDER BY scanned_at DESC, result_id DESC) AS rn,
+               count(*) OVER (PARTITION BY target) AS n
+        FROM ({_SCANS_SQL}) WHERE target <> 'Pasted Code') WHERE rn = 1"""
+_LATEST_COUNTS_SQL = f"""
+    SELECT * EXCLUDE (rn, n), coalesce(len(vulnerabilities), 0)::BIGINT AS n_vulnerabilities,
+           n::BIGINT AS n_scans FROM (
+        SELECT *, row_number() OVER (PARTITION BY target ORDER BY scanned_at DESC, result_id DESC) AS rn,
+               count(*) OVER (PARTITION BY target) AS n
+        FROM ({_SCANS_SQL}) WHERE target <> 'Pasted Code') WHERE rn = 1"""
+_FLAT_SQL = f"""
+    SELECT result_id, target, scanned_at, (i - 1)::INT AS pos, vulnerabilities[i].file AS file,
+           vulnerabilities[i].vulnerability AS vulnerability, vulnerabilities[i].confidence AS confidence
+    FROM ({_SCANS_SQL}) s, range(1, coalesce(len(s.vulnerabilities), 0) + 1) t(i)
+    WHERE vulnerabilities[i].vulnerability IS DISTINCT FROM 'Safe Code'"""
+
+SCAN_SUMMARY_SQL = f"""
+SELECT result_id, target, scanned_at::TIMESTAMP AS scanned_at,
+       coalesce(files_scanned, 0)::BIGINT AS files_scanned,
+       coalesce(len(vulnerabilities), 0)::BIGINT AS n_vulnerabilities,
+       greatest(coalesce(files_scanned, 0) - coalesce(len(vulnerabilities), 0), 0)::BIGINT AS clean_files,
+       CASE WHEN coalesce(len(vulnerabilities), 0) = 0 THEN 'SAFE'
+            WHEN coalesce(len(vulnerabilities), 0) <= 2 THEN 'MEDIUM' ELSE 'HIGH' END AS risk_level
+FROM ({_SCANS_SQL})"""
+
+LATEST_SCAN_PER_TARGET_SQL = f"""
+SELECT target, result_id, scanned_at::TIMESTAMP AS scanned_at, files_scanned, n_vulnerabilities, n_scans
+FROM ({_LATEST_COUNTS_SQL})"""
+
+CLASS_MIX_PER_TARGET_SQL = f"""
+SELECT target,
+  len(list_filter(coalesce(vulnerabilities, []), lambda x: x.vulnerability = 'SQL Injection'))::BIGINT AS n_sql,
+  len(list_filter(coalesce(vulnerabilities, []), lambda x: x.vulnerability = 'Command Injection'))::BIGINT AS n_command,
+  len(list_filter(coalesce(vulnerabilities, []), lambda x: x.vulnerability = 'Unsafe eval() usage'))::BIGINT AS n_eval,
+  len(list_filter(coalesce(vulnerabilities, []), lambda x: x.vulnerability = 'Cross-Site Scripting (XSS)'))::BIGINT AS n_xss,
+  len(list_filter(coalesce(vulnerabilities, []),
+      lambda x: x.vulnerability = 'Unable to scan (Empty file or only contains comments)'))::BIGINT AS n_unscannable,
+  len(list_filter(coalesce(vulnerabilities, []), lambda x: x.vulnerability IS NULL OR x.vulnerability NOT IN (
+      'SQL Injection', 'Command Injection', 'Unsafe eval() usage', 'Cross-Site Scripting (XSS)',
+      'Unable to scan (Empty file or only contains comments)')))::BIGINT AS n_other
+FROM ({_LATEST_SQL})"""
+
+FINDINGS_BY_DIRECTORY_SQL = f"""
+SELECT target, CASE WHEN v.file LIKE '%/%' THEN split_part(v.file, '/', 1) ELSE '' END AS directory,
+       count(*)::BIGINT AS n_findings, max(v.confidence) AS max_confidence
+FROM (SELECT target, unnest(vulnerabilities) AS v FROM ({_LATEST_SQL}))
+WHERE v.vulnerability IS DISTINCT FROM 'Safe Code'
+GROUP BY ALL"""
+
+RISKIEST_TARGETS_TOPK_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n_vulnerabilities DESC, files_scanned DESC NULLS LAST, target ASC)::INT AS rank,
+         target, n_vulnerabilities, files_scanned
+  FROM ({_LATEST_COUNTS_SQL})) WHERE rank <= 10"""
+
+OWNER_RISK_ROLLUP_SQL = f"""
+SELECT split_part(substr(target, 20), '/', 1) AS owner, count(*)::BIGINT AS n_targets,
+       count(*) FILTER (WHERE n_vulnerabilities > 2)::BIGINT AS n_high,
+       sum(n_vulnerabilities)::BIGINT AS n_vulnerabilities
+FROM ({_LATEST_COUNTS_SQL}) WHERE starts_with(target, 'https://github.com/') GROUP BY 1"""
+
+MODEL_VERSION_MIX_SQL = f"""
+SELECT model_version, count(*)::BIGINT AS n_scans,
+       sum(coalesce(len(vulnerabilities), 0))::BIGINT AS n_findings,
+       sum(coalesce(len(vulnerabilities), 0)) / count(*) AS findings_per_scan,
+       CASE WHEN sum(coalesce(len(vulnerabilities), 0)) = 0 THEN 0.0 ELSE
+         sum(coalesce(len(list_filter(vulnerabilities,
+             lambda x: x.vulnerability = 'Unable to scan (Empty file or only contains comments)')), 0))
+         / sum(coalesce(len(vulnerabilities), 0)) END AS unscannable_share
+FROM ({_SCANS_SQL}) GROUP BY 1"""
+
+FLATTEN_FINDINGS_SQL = f"SELECT result_id, target, pos, file, vulnerability, confidence FROM ({_FLAT_SQL})"
+
+RANK_FINDINGS_SQL = f"""
+SELECT result_id, pos,
+       row_number() OVER (PARTITION BY result_id ORDER BY confidence DESC NULLS LAST,
+                          file ASC NULLS FIRST, vulnerability ASC NULLS FIRST, pos)::INT AS rank,
+       file, vulnerability, confidence
+FROM ({_FLAT_SQL})"""
+
+CONFIDENCE_BAND_HISTOGRAM_SQL = f"""
+SELECT vulnerability, least(9, floor(round(confidence * 100) / 10))::INT AS band, count(*)::BIGINT AS n
+FROM ({_FLAT_SQL})
+WHERE vulnerability IS DISTINCT FROM 'Unable to scan (Empty file or only contains comments)'
+GROUP BY ALL"""
+
+FINDINGS_DAILY_TREND_SQL = f"""
+SELECT (scanned_at AT TIME ZONE 'UTC')::DATE AS day, vulnerability, count(*)::BIGINT AS n_findings,
+       count(DISTINCT result_id)::BIGINT AS n_scans
+FROM ({_FLAT_SQL}) GROUP BY ALL"""
+
+FORMAT_FINDINGS_SQL = f"""
+SELECT f.result_id, f.pos, 'HIGH' AS risk_level,
+       CASE WHEN confidence IS NULL THEN NULL ELSE printf('%.1f%%', confidence * 100) END AS pct1,
+       CASE WHEN confidence IS NULL THEN NULL ELSE printf('%.2f%%', confidence * 100) END AS pct2,
+       c.recommendation
+FROM ({_FLAT_SQL}) f LEFT JOIN vuln_classes c ON c.verdict = f.vulnerability"""
+
+REPOSITORY_SECURITY_REPORT_SQL = f"""
+WITH s AS ({_SCANS_SQL}),
+t AS (
+  SELECT result_id, target, coalesce(files_scanned, 0)::BIGINT AS files_scanned,
+         coalesce(len(vulnerabilities), 0)::BIGINT AS n_vulnerabilities,
+         greatest(coalesce(files_scanned, 0) - coalesce(len(vulnerabilities), 0), 0)::BIGINT AS clean_files,
+         CASE WHEN coalesce(len(vulnerabilities), 0) = 0 THEN 'SAFE'
+              WHEN coalesce(len(vulnerabilities), 0) <= 2 THEN 'MEDIUM' ELSE 'HIGH' END AS risk_level,
+         vulnerabilities
+  FROM s),
+f AS (
+  SELECT t.* EXCLUDE (vulnerabilities), (i - 1) AS pos, vulnerabilities[i].file AS file,
+         vulnerabilities[i].vulnerability AS vulnerability, vulnerabilities[i].confidence AS confidence
+  FROM t, range(1, n_vulnerabilities + 1) r(i))
+SELECT result_id, target, files_scanned, n_vulnerabilities, clean_files, risk_level,
+       row_number() OVER (PARTITION BY result_id ORDER BY confidence DESC NULLS LAST,
+                          file ASC NULLS FIRST, vulnerability ASC NULLS FIRST, pos)::INT AS rank,
+       file, vulnerability,
+       CASE WHEN confidence IS NULL THEN NULL ELSE printf('%.1f%%', confidence * 100) END AS confidence_pct
+FROM f
+UNION ALL
+SELECT result_id, target, files_scanned, n_vulnerabilities, clean_files, risk_level,
+       NULL::INT, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR
+FROM t WHERE n_vulnerabilities = 0"""

@@ -241,3 +241,49 @@ def rescan_changed_files(spark: SparkSession, base_dir: str,
     keyed_table.upsert(spark, root, scored, keys=["repo_url", "abs_path"],
                        order=["staged_at", "file_id"])
     return scored.select("file_id", "repo_url", "staged_at", "status", "verdict", "confidence")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_CURRENT_SQL = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY repo_url, abs_path
+                                     ORDER BY staged_at DESC, file_id DESC) AS _rn,
+               count(DISTINCT file_id) OVER (PARTITION BY repo_url, abs_path) AS _nv
+        FROM source_files) WHERE _rn = 1"""
+
+CURRENT_FILE_VERSIONS_SQL = f"""
+SELECT repo_url, abs_path, file_id, target_id, commit_sha, root, content, size_bytes, read_error,
+       staged_at::TIMESTAMP AS staged_at, _nv::BIGINT AS n_versions
+FROM ({_CURRENT_SQL})"""
+
+RELATIVE_PATHS_SQL = f"""
+SELECT file_id, repo_url, ltrim(replace(abs_path, root, ''), '/\\') AS file FROM ({_CURRENT_SQL})"""
+
+FILTER_SCANNABLE_EXTENSIONS_SQL = f"""
+SELECT file_id, repo_url, ltrim(replace(abs_path, root, ''), '/\\') AS file
+FROM ({_CURRENT_SQL}) WHERE ends_with(abs_path, '.py')"""
+
+ISOLATE_FILE_ERRORS_SQL = f"""
+SELECT file_id, repo_url, CASE WHEN content IS NULL THEN 'error' ELSE 'ok' END AS status,
+       CASE WHEN content IS NULL THEN read_error END AS error
+FROM ({_CURRENT_SQL}) WHERE ends_with(abs_path, '.py')"""
+
+SCAN_COVERAGE_PER_REPO_SQL = f"""
+SELECT repo_url, count(*)::BIGINT AS n_files,
+       count(*) FILTER (WHERE ends_with(abs_path, '.py'))::BIGINT AS n_py,
+       count(*) FILTER (WHERE NOT ends_with(abs_path, '.py'))::BIGINT AS n_skipped,
+       count(*) FILTER (WHERE ends_with(abs_path, '.py') AND content IS NULL)::BIGINT AS n_unreadable,
+       count(*) FILTER (WHERE ends_with(abs_path, '.py') AND size_bytes = 0)::BIGINT AS n_empty,
+       coalesce(sum(size_bytes) FILTER (WHERE ends_with(abs_path, '.py') AND content IS NOT NULL), 0)::BIGINT AS py_bytes
+FROM ({_CURRENT_SQL}) GROUP BY 1"""
+
+DUPLICATE_SOURCE_FILES_SQL = f"""
+SELECT sha256(content) AS content_hash, max(size_bytes)::BIGINT AS size_bytes, count(*)::BIGINT AS n_files,
+       count(DISTINCT repo_url)::BIGINT AS n_repos
+FROM ({_CURRENT_SQL}) WHERE ends_with(abs_path, '.py') AND content IS NOT NULL AND size_bytes > 0
+GROUP BY 1 HAVING count(*) >= 2"""
+
+UNSTAGED_SUBMISSIONS_SQL = """
+SELECT target_id, repo_url, submitted_at::TIMESTAMP AS submitted_at FROM scan_targets
+WHERE target_id NOT IN (SELECT target_id FROM source_files)"""

@@ -265,3 +265,20 @@ def write_labeled_corpus(spark: SparkSession, base_dir: str,
                                            workspace.fresh_path(spark, "corpora"))
     return corpus.read_corpus_category(spark, path, category).select(
         "sample_id", "category_name", "file_name", "code")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -----------------
+
+_CORPUS_SQL = """
+    SELECT sample_id, split_part(rel_path, '/', 1) AS category_name, split_part(rel_path, '/', 2) AS file_name,
+           regexp_replace(code, '\\r\\n?', chr(10), 'g') AS code
+    FROM labeled_samples
+    WHERE len(string_split(rel_path, '/')) = 2
+      AND split_part(rel_path, '/', 1) IN ('safe', 'sql_injection', 'command_injection', 'unsafe_eval', 'xss')
+      AND (ends_with(split_part(rel_path, '/', 2), '.py') OR ends_with(split_part(rel_path, '/', 2), '.txt'))"""
+
+READ_LABELED_CORPUS_SQL = f"SELECT sample_id, category_name, file_name, code FROM ({_CORPUS_SQL})"
+
+CLASS_DISTRIBUTION_SQL = f"""
+SELECT category_name, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({_CORPUS_SQL}) JOIN vuln_classes USING (category_name) GROUP BY 1"""
