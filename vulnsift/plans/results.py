@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnsift import workspace
-from vulnsift.catalog import (COMMAND_VERDICT, EVAL_VERDICT, GITHUB_PREFIX, PASTED_TARGET,
+from vulnsift.catalog import (COMMAND_VERDICT, FINDING_TYPE, EVAL_VERDICT, GITHUB_PREFIX, PASTED_TARGET,
                               SAFE_VERDICT, SQL_VERDICT, UNSCANNABLE, XSS_VERDICT)
 from vulnsift.functions import rules
 from vulnsift.operators.sequences import previous_value
 from vulnsift.sources import keyed_table
 from vulnsift.sources.tables import read_table
 
-_EMPTY = F.array().cast("array<struct<file:string,vulnerability:string,confidence:double>>")
+def _empty() -> F.Column:
+    return F.array().cast(FINDING_TYPE)
 
 
 def utc_day(ts: str) -> F.Column:
@@ -28,7 +29,7 @@ def unique_scans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _with_totals(scans: DataFrame) -> DataFrame:
     files = F.coalesce("files_scanned", F.lit(0)).cast("bigint")
-    n = F.size(F.coalesce("vulnerabilities", _EMPTY)).cast("bigint")
+    n = F.size(F.coalesce("vulnerabilities", _empty())).cast("bigint")
     return (scans.withColumn("_files", files).withColumn("n_vulnerabilities", n)
             .withColumn("clean_files", F.greatest(F.col("_files") - F.col("n_vulnerabilities"), F.lit(0)))
             .withColumn("risk_level", rules.repository_risk("n_vulnerabilities")))
@@ -54,7 +55,7 @@ def latest_scans(scans: DataFrame) -> DataFrame:
                 F.count_distinct("result_id").alias("n_scans")))
     return agg.select("target", "r.result_id", "r.scanned_at", "r.files_scanned",
                       "r.vulnerabilities",
-                      F.size(F.coalesce("r.vulnerabilities", _EMPTY)).cast("bigint").alias("n_vulnerabilities"),
+                      F.size(F.coalesce("r.vulnerabilities", _empty())).cast("bigint").alias("n_vulnerabilities"),
                       "n_scans")
 
 
@@ -66,7 +67,7 @@ def latest_scan_per_target(spark: SparkSession, base_dir: str, table_dir: str |
     """Upsert the newest scan of each target into the latest-result table and return it."""
     scans = read_table(spark, base_dir, "scan_results").filter(F.col("target") != PASTED_TARGET)
     updates = scans.select("target", "result_id", "scanned_at", "files_scanned",
-                           F.size(F.coalesce("vulnerabilities", _EMPTY)).cast("bigint").alias("n_vulnerabilities"))
+                           F.size(F.coalesce("vulnerabilities", _empty())).cast("bigint").alias("n_vulnerabilities"))
     root = table_dir or workspace.state_path(spark, "tables", "latest_scans", base_dir)
     table = keyed_table.upsert(spark, root, updates, keys=["target"],
                                order=["scanned_at", "result_id"], id_col="result_id",
@@ -81,7 +82,7 @@ def class_mix_per_target(spark: SparkSession, base_dir: str) -> DataFrame:
     Counting happens inside each scan's array, so no further shuffle is needed.
     """
     latest = _latest(spark, base_dir)
-    arr = F.coalesce("vulnerabilities", _EMPTY)
+    arr = F.coalesce("vulnerabilities", _empty())
 
     def count_of(pred) -> F.Column:
         return F.size(F.filter(arr, pred)).cast("bigint")
@@ -127,7 +128,7 @@ def owner_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_version_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scans, findings, findings per scan and unscannable share per model version."""
     scans = unique_scans(spark, base_dir)
-    arr = F.coalesce("vulnerabilities", _EMPTY)
+    arr = F.coalesce("vulnerabilities", _empty())
     agg = scans.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("n_scans"),
         F.sum(F.size(arr)).cast("bigint").alias("n_findings"),
@@ -235,7 +236,7 @@ def export_scan_results_json(spark: SparkSession, base_dir: str, output_dir: str
     scans = unique_scans(spark, base_dir)
     docs = scans.select("result_id", "target",
                         F.coalesce("files_scanned", F.lit(0)).cast("bigint").alias("files_scanned"),
-                        F.coalesce("vulnerabilities", _EMPTY).alias("vulnerabilities"))
+                        F.coalesce("vulnerabilities", _empty()).alias("vulnerabilities"))
     path = output_dir or workspace.fresh_path(spark, "scan_json")
     docs.write.option("ignoreNullFields", "false").mode("errorifexists").json(path)
     back = spark.read.schema(
