@@ -45,8 +45,8 @@ def test_tfidf_example(spark):
     vocab = features.fit_vocabulary(features.with_terms(docs))
     rows = [(r["term"], r["doc_freq"]) for r in vocab.orderBy("term_idx").collect()]
     model = features.tfidf_model(rows, 4)
-    idx, vals = features.sparse_parts("features")
-    out = {r[0]: (r[1], r[2]) for r in model.transform(docs).select("sample_id", idx, vals).collect()}
+    parts = features.with_sparse_parts(model.transform(docs))
+    out = {r[0]: (r[1], r[2]) for r in parts.select("sample_id", "indices", "values").collect()}
     terms = [t for t, _ in rows]
     weights = dict(zip([terms[i] for i in out[1][0]], out[1][1]))
     assert round(weights["aa"], 4) == 0.6732

@@ -90,11 +90,18 @@ def tfidf_model(vocab_rows: list, n_docs: int, input_col: str = "code_snippet")
     return PipelineModel(stages=[terms_stage(input_col), counts, scale, norm])
 
 
-def sparse_parts(features_col: str = "features"):
-    """Non-zero indices (ascending) and their values of a vector column, as two arrays."""
+def with_sparse_parts(df: DataFrame, features_col: str = "features") -> DataFrame:
+    """Add ``indices`` (non-zero positions, ascending) and ``values`` of a vector column.
+
+    The vector is expanded once into its own column, so the lambdas index an array instead
+    of re-expanding the vector for every element.
+    """
     from pyspark.ml.functions import vector_to_array
 
-    dense = vector_to_array(F.col(features_col))
-    idx = F.filter(F.sequence(F.lit(0), F.size(dense) - 1), lambda i: dense[i] != 0)
-    idx = F.when(F.size(dense) > 0, idx).otherwise(F.array().cast("array<int>"))
-    return idx.cast("array<int>"), F.transform(idx, lambda i: dense[i])
+    dense = df.withColumn("_dense", vector_to_array(F.col(features_col)))
+    arr = F.col("_dense")
+    idx = F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: arr[i] != 0)
+    idx = F.when(F.size(arr) > 0, idx).otherwise(F.array().cast("array<int>")).cast("array<int>")
+    return (dense.withColumn("indices", idx)
+            .withColumn("values", F.transform("indices", lambda i: arr[i]).cast("array<double>"))
+            .drop("_dense"))

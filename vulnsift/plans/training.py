@@ -101,8 +101,7 @@ def tfidf_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [(r["term"], r["doc_freq"]) for r in vocab.orderBy("term_idx").collect()]
     model = features.tfidf_model(rows, n_docs)
     vec = model.transform(training_dataset(spark, base_dir))
-    indices, values = features.sparse_parts("features")
-    return vec.select("sample_id", indices.alias("indices"), values.alias("values"))
+    return features.with_sparse_parts(vec).select("sample_id", "indices", "values")
 
 
 def class_signature_terms(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
