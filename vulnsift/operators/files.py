@@ -29,6 +29,31 @@ def current_file_versions(log: DataFrame) -> DataFrame:
                       "n_versions")
 
 
+def version_rank(staged_at: str = "staged_at", file_id: str = "file_id") -> F.Column:
+    """(staged_at, file_id) packed into one exact decimal that orders like the pair.
+
+    A single fixed-width value lets ``max`` run as a hash aggregate instead of a sort-based
+    one: microseconds times 10^20 plus the file id shifted to be non-negative.
+    """
+    micros = F.unix_micros(F.col(staged_at)).cast("decimal(38,0)")
+    shifted = F.col(file_id).cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10 ** 20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
+def current_version_keys(log: DataFrame) -> DataFrame:
+    """Per (repo_url, abs_path): the rank of the current record, from narrow columns only."""
+    return (log.select("repo_url", "abs_path", version_rank().alias("_rank"))
+            .groupBy("repo_url", "abs_path").agg(F.max("_rank").alias("_rank")))
+
+
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Keep the current row per (repo_url, abs_path) of already-narrow rows (copies collapse)."""
+    cols = [c for c in rows.columns if c not in ("repo_url", "abs_path")]
+    record = F.struct(*[F.col(c) for c in cols])
+    return (rows.groupBy("repo_url", "abs_path").agg(F.max_by(record, version_rank()).alias("_r"))
+            .select("repo_url", "abs_path", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+
+
 def is_python_path(abs_path) -> F.Column:
     """The scanner reads names ending in ``.py`` exactly (case-sensitive)."""
     return F.col(abs_path).endswith(".py") if isinstance(abs_path, str) else abs_path.endswith(".py")

@@ -68,7 +68,7 @@ def latest_scan_per_target(spark: SparkSession, base_dir: str, table_dir: str |
     scans = read_table(spark, base_dir, "scan_results").filter(F.col("target") != PASTED_TARGET)
     updates = scans.select("target", "result_id", "scanned_at", "files_scanned",
                            F.size(F.coalesce("vulnerabilities", _empty())).cast("bigint").alias("n_vulnerabilities"))
-    root = table_dir or workspace.state_path(spark, "tables", "latest_scans", base_dir)
+    root = table_dir or workspace.state_path(spark, "tables", "latest_scans", base_dir, updates.columns)
     table = keyed_table.upsert(spark, root, updates, keys=["target"],
                                order=["scanned_at", "result_id"], id_col="result_id",
                                count_col="n_scans")

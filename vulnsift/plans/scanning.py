@@ -88,7 +88,7 @@ def current_file_versions(spark: SparkSession, base_dir: str, table_dir: str | N
     The table is keyed by (repo_url, abs_path); re-applying the same log changes nothing.
     """
     log = read_table(spark, base_dir, "source_files")
-    root = table_dir or workspace.state_path(spark, "tables", "current_files", base_dir)
+    root = table_dir or workspace.state_path(spark, "tables", "current_files", base_dir, log.columns)
     table = keyed_table.upsert(spark, root, log, keys=["repo_url", "abs_path"],
                                order=["staged_at", "file_id"], id_col="file_id",
                                count_col="n_versions")
@@ -165,12 +165,32 @@ def unstaged_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- scoring jobs ------------------------------------------------------------------------
 
-def _scored(spark: SparkSession, base_dir: str, files: DataFrame | None = None) -> DataFrame:
+def _model_and_classes(spark: SparkSession, base_dir: str):
     model = forest.load_model(training.saved_model_path(spark, base_dir))
-    classes = read_table(spark, base_dir, "vuln_classes")
-    files = scanned_files(spark, base_dir) if files is None else files
-    cols = ["file_id", "repo_url", "abs_path", "file", "staged_at", "content"]
-    return score_files(files.select(*cols), model, classes)
+    return model, read_table(spark, base_dir, "vuln_classes")
+
+
+_SCORED_COLUMNS = ["file_id", "repo_url", "abs_path", "file", "staged_at", "status", "prediction",
+                   "verdict", "confidence"]
+
+
+def _score_log(log: DataFrame, model: PipelineModel, classes: DataFrame) -> DataFrame:
+    files = log.select("file_id", "repo_url", "abs_path", "staged_at", "content",
+                       text.relative_path("abs_path", "root").alias("file"))
+    return score_files(files, model, classes).select(*_SCORED_COLUMNS)
+
+
+def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current Python files with status, prediction, verdict and confidence.
+
+    Scoring is a function of one record, so every staged Python record is scored in the scan
+    stage and only the small verdict rows are shuffled to pick each path's current record;
+    file contents never cross the network. Superseded records are scored needlessly, which
+    costs far less than shuffling their bytes.
+    """
+    model, classes = _model_and_classes(spark, base_dir)
+    log = read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
+    return ops.latest_rows(_score_log(log, model, classes))
 
 
 def score_code(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,14 +250,19 @@ def rescan_changed_files(spark: SparkSession, base_dir: str,
                          cutoff: dt.datetime = DEFAULT_CUTOFF, table_dir: str | None = None) -> DataFrame:
     """Rescore files restaged on or after ``cutoff`` and merge them into the verdict table.
 
-    The staged_at filter applies to the current record of each path, after versions are
-    resolved; the merge is keyed by (repo_url, abs_path) and keeps the newest staging.
+    A current record staged after the cutoff is itself in the log after the cutoff, so only
+    those records are read with their bytes (the staged_at filter reaches the Parquet scan);
+    the current-version check uses narrow columns of the whole log. The merge is keyed by
+    (repo_url, abs_path) and keeps the newest staging.
     """
-    changed = scanned_files(spark, base_dir).filter(F.col("staged_at") >= F.lit(cutoff))
-    scored = _scored(spark, base_dir, changed).select(
-        "repo_url", "abs_path", "file_id", "staged_at", "status", "prediction", "verdict",
-        "confidence").persist()
-    root = table_dir or workspace.state_path(spark, "tables", "file_verdicts", base_dir)
+    model, classes = _model_and_classes(spark, base_dir)
+    log = read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
+    winners = ops.current_version_keys(log)
+    recent = (log.filter(F.col("staged_at") >= F.lit(cutoff))
+              .withColumn("_rank", ops.version_rank())
+              .join(winners, ["repo_url", "abs_path", "_rank"], "left_semi").drop("_rank"))
+    scored = ops.latest_rows(_score_log(recent, model, classes)).persist()
+    root = table_dir or workspace.state_path(spark, "tables", "file_verdicts", base_dir, scored.columns)
     keyed_table.upsert(spark, root, scored, keys=["repo_url", "abs_path"],
                        order=["staged_at", "file_id"])
     return scored.select("file_id", "repo_url", "staged_at", "status", "verdict", "confidence")

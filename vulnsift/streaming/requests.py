@@ -64,7 +64,7 @@ def run_request_validation(spark: SparkSession, source: DataFrame, out_dir: str)
 
 def stream_request_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated requests after consuming the whole request log as a stream."""
-    out = out_dir or workspace.state_path(spark, "streams", "request_validation", base_dir)
+    out = out_dir or workspace.state_path(spark, "streams", "request_validation", base_dir, VALIDATED_SCHEMA)
     queue, quarantine = run_request_validation(spark, stream_table(spark, base_dir, "scan_requests"), out)
     both = read_committed(spark, queue, VALIDATED_SCHEMA).unionByName(
         read_committed(spark, quarantine, VALIDATED_SCHEMA))
@@ -88,7 +88,7 @@ def run_snippet_scans(spark: SparkSession, source: DataFrame, model_path: str, c
 
 
 def stream_snippet_scans(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace.state_path(spark, "streams", "snippet_scans", base_dir)
+    out = out_dir or workspace.state_path(spark, "streams", "snippet_scans", base_dir, ANSWER_SCHEMA)
     answers = run_snippet_scans(spark, stream_table(spark, base_dir, "scan_requests"),
                                 training.saved_model_path(spark, base_dir),
                                 read_table(spark, base_dir, "vuln_classes"), out)
@@ -116,6 +116,6 @@ def run_request_volume(spark: SparkSession, source: DataFrame, out_dir: str) ->
 
 
 def request_volume_per_minute(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace.state_path(spark, "streams", "request_volume", base_dir)
+    out = out_dir or workspace.state_path(spark, "streams", "request_volume", base_dir, VOLUME_SCHEMA)
     table = run_request_volume(spark, stream_table(spark, base_dir, "scan_requests"), out)
     return _latest_by_key(read_committed(spark, table, VOLUME_SCHEMA), ["endpoint", "minute"])
