@@ -40,6 +40,18 @@ def version_rank(staged_at: str = "staged_at", file_id: str = "file_id") -> F.Co
     return (micros * F.lit(str(10 ** 20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the cluster's cores when the input has fewer splits than cores.
+
+    Large inputs already arrive in many splits and are left alone, so the bytes are not
+    shuffled; a small input in one file would otherwise be scored by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def current_version_keys(log: DataFrame) -> DataFrame:
     """Per (repo_url, abs_path): the rank of the current record, from narrow columns only."""
     return (log.select("repo_url", "abs_path", version_rank().alias("_rank"))

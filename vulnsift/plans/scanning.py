@@ -175,8 +175,9 @@ _SCORED_COLUMNS = ["file_id", "repo_url", "abs_path", "file", "staged_at", "stat
 
 
 def _score_log(log: DataFrame, model: PipelineModel, classes: DataFrame) -> DataFrame:
-    files = log.select("file_id", "repo_url", "abs_path", "staged_at", "content",
-                       text.relative_path("abs_path", "root").alias("file"))
+    files = ops.spread(log, "file_id").select(
+        "file_id", "repo_url", "abs_path", "staged_at", "content",
+        text.relative_path("abs_path", "root").alias("file"))
     return score_files(files, model, classes).select(*_SCORED_COLUMNS)
 
 
