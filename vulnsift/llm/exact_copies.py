@@ -148,7 +148,7 @@ def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _local_tries(docs: DataFrame) -> DataFrame:
     row = docs.select(F.struct("*").alias("row"))
     schema = T.StructType([*(T.StructField(c, T.LongType()) for c in ("doc_id", "copies", "node")),
-                           row.schema["row"]])
+                           T.StructField("row", row.schema["row"].dataType)])
     return stored(row.mapInArrow(_gather, schema), "copies")
 
 
