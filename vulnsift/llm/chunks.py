@@ -7,7 +7,7 @@ encodes each distinct piece once, and a worker remembers pieces from batch to ba
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ class PieceMemory:
     """Token ids of pieces seen so far, up to ``limit`` pieces; later ones are encoded again."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 1_000_000):
+                 limit: int = 700_000):
         self.encode, self.limit = encode, limit
         self.places: dict[str, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
@@ -59,8 +59,21 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def slices(rows: pa.Array | pa.RecordBatch, n_bytes: int = 8 << 20) -> Iterator:
+    """``rows`` in parts of about ``n_bytes``, since working on text takes many times its size."""
+    step = max(1, len(rows) * n_bytes // max(rows.nbytes, 1))
+    return (rows.slice(at, step) for at in range(0, len(rows), step))
+
+
 def encode_texts(memory: PieceMemory, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and the offsets that part them; null counts as empty."""
+    parts = [_encode(memory, part) for part in slices(texts)]
+    lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(ends) for _, ends in parts)])
+    ids = np.concatenate([np.empty(0, np.uint32), *(ids for ids, _ in parts)])
+    return ids, np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _encode(memory: PieceMemory, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = pc.fill_null(texts, "")
     whole = pc.match_substring_regex(texts, SPACE_RUN).to_numpy(zero_copy_only=False)
     cut = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnsift.llm.chunks import slices
 from vulnsift.llm.ngrams import held_out
 from vulnsift.llm.storage import read_documents, stored
 
@@ -54,7 +55,8 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = pa.schema([("block", pa.int64()), ("word", pa.string()), ("code", pa.int32()),
                         ("n", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
                         ("n_words", pa.int64()), ("codes", pa.binary())])
-    for number, batch in enumerate(batches):
+    parts = (part for batch in batches for part in slices(batch, 16 << 20))
+    for number, batch in enumerate(parts):
         block = (TaskContext.get().partitionId() << 24) + number
         lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
         words = lists.flatten()

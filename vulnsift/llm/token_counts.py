@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsift.llm.chunks import PieceMemory
+from vulnsift.llm.chunks import PieceMemory, slices
 from vulnsift.llm.storage import read_documents
 
 #: Stands for a space and begins every word in the vocabulary.
@@ -79,7 +79,7 @@ def _counter(shared: Broadcast):
         if "memory" not in kept:
             kept["memory"] = PieceMemory(UnigramCounter(kept["pieces"]).count_many)
         memory = kept["memory"]
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             # Every word takes the space before it; the first gets one unless the text has it.
             texts = pc.replace_substring(pc.fill_null(batch["text"], ""), " ", WORD_START)
             texts = pc.replace_substring_regex(texts, f"^([^{WORD_START}])", WORD_START + r"\1")
@@ -87,7 +87,7 @@ def _counter(shared: Broadcast):
             coded = words.flatten().dictionary_encode()
             starts, _ = memory.find([WORD_START + w for w in coded.dictionary.to_pylist()])
             counts = memory.ids[starts].astype(np.int64)[np.asarray(coded.indices)]
-            ends = np.asarray(words.offsets)
+            ends = np.asarray(words.offsets) - words.offsets[0].as_py()
             counts[ends[:-1]] = 0  # before the first word start there is nothing
             total = np.concatenate([[0], np.cumsum(counts)])
             yield pa.record_batch({"doc_id": batch["doc_id"],
