@@ -41,7 +41,7 @@ def test_archives_members_and_integrity(spark):
 def test_archive_member_size_is_bounded(spark):
     big = _zip({"o-r/x.py": b"a" * 5000})
     df = spark.createDataFrame([(1, 1, bytearray(big))], "archive_id bigint, target_id bigint, archive binary")
-    row = archives.expand_archives(df, max_member_bytes=1000).first()
+    row = archives.expand_archives(df, max_archive_bytes=1000).first()
     assert row["content"] is None and row["error"] == "too large"
 
 

@@ -1,7 +1,5 @@
 """Cleaning, decoding and tokenising, checked on edge cases and against plain-Python models."""
 
-import re
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,12 +23,28 @@ CLEAN_CASES = [
 ]
 
 
+def without(text: str, opening: str, closing: str, to_end: bool = False) -> str:
+    """``text`` less every part from ``opening`` to the next ``closing``.
+
+    With ``to_end`` the closing mark stays and a part without one reaches to the end.
+    """
+    kept, at = [], 0
+    while (start := text.find(opening, at)) >= 0:
+        stop = text.find(closing, start + len(opening))
+        if stop < 0 and not to_end:
+            break
+        kept.append(text[at:start])
+        at = len(text) if stop < 0 else stop if to_end else stop + len(closing)
+    return "".join(kept) + text[at:]
+
+
 def python_clean(code: str) -> str:
-    """Plain-Python statement of the cleaning rule, used as the model in property tests."""
-    code = re.sub(r"#.*", "", code)
-    code = re.sub(r'"""[\s\S]*?"""', "", code)
-    code = re.sub(r"'''[\s\S]*?'''", "", code)
-    return " ".join(line.strip() for line in code.split("\n") if line.strip())
+    """The cleaning rule as a scanner over the text, for the property tests."""
+    code = without(code, "#", "\n", to_end=True)
+    for quotes in ('"' * 3, "'" * 3):
+        code = without(code, quotes, quotes)
+    trimmed = map(str.strip, code.split("\n"))
+    return " ".join(filter(None, trimmed))
 
 
 def _apply(spark, values, expr):
@@ -108,3 +122,8 @@ def test_repo_coordinates_rule(spark):
     assert [tuple(r) for r in rows] == [
         ("ok", "acme", "app"), ("unparseable", None, None), ("rejected", None, None),
         ("ok", "acme", "acmehub.io"), ("ok", "tree", "main"), ("rejected", None, None)]
+
+
+def test_long_runs_of_white_space_are_cleaned_quickly(spark):
+    line = "a" + " " * 1_000_000 + "b"
+    assert _apply(spark, [line + "\n" * 200_000 + " " * 1_000_000], text.clean_code) == [line]

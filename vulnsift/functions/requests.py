@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from vulnsift.catalog import CODE_ENDPOINT, GITHUB_PREFIX, REPO_ENDPOINT
 
 
+# Follows the body in a JSON array, which shows text after the body's end.
+_END = "end-of-body"
+
+
 def _parsed(body: str) -> Column:
-    return F.try_parse_json(F.col(body))
+    """The body as JSON, or null when it is not exactly one JSON value."""
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
+    complete = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _END, F.lit(False))
+    return F.when(complete, F.variant_get(both, "$[0]", "variant"))
 
 
 def is_json_object(body: str = "body") -> Column:

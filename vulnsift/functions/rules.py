@@ -35,9 +35,9 @@ def percent_text(confidence: Column | str, digits: int) -> Column:
 
 
 def confidence_band(confidence: Column | str) -> Column:
-    """Ten bands of width 0.1; 1.0 falls in the top band."""
-    pct = F.round(_col(confidence) * 100)
-    return F.least(F.lit(9), F.floor(pct / 10)).cast("int")
+    """Ten bands of width 0.1; 1.0 falls in the top band, and no confidence in none."""
+    c = _col(confidence)
+    return F.when(c.isNotNull(), F.least(F.lit(9), F.floor(F.round(c * 100) / 10)).cast("int"))
 
 
 def repo_coordinates(url: Column | str) -> dict[str, Column]:

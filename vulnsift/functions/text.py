@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace stripped from line ends: the characters Python's str.strip() removes
-# (ASCII whitespace, U+001C-U+001F, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
-# U+2029, U+202F, U+205F, U+3000). U+FEFF and U+200B are not whitespace.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+# Characters trimmed from line ends, those that Python's str.strip() removes. U+FEFF and
+# U+200B are not among them.
+WHITESPACE = "".join(map(chr, [
+    *range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # A token is a run of two or more letters, digits or underscores, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -72,12 +70,10 @@ def strip_triple_quoted(text: Column | str) -> Column:
 def flatten_lines(text: Column | str) -> Column:
     """Trim every line, drop blank lines and join the rest with one space.
 
-    A whitespace run that holds a line end separates two kept lines, so it becomes one
-    space; whitespace runs inside a line stay; then the ends of the text are trimmed.
+    The time grows with the length of the text, however long its runs of white space are.
     """
-    ws = WHITESPACE_CLASS
-    joined = F.regexp_replace(_col(text), f"{ws}*\n{ws}*", " ")
-    return F.regexp_replace(joined, f"^{ws}+|{ws}+\\z", "")
+    lines = F.transform(F.split(_col(text), "\n", -1), lambda line: F.btrim(line, F.lit(WHITESPACE)))
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def clean_code(text: Column | str) -> Column:

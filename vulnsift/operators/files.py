@@ -17,16 +17,14 @@ def current_file_versions(log: DataFrame) -> DataFrame:
 
     The record with the greatest ``staged_at`` wins, ties to the greater ``file_id``, so the
     delivery order of late or repeated records does not matter. ``n_versions`` counts
-    distinct ``file_id`` values per path. One hash aggregate keyed by path, with map-side
-    partial aggregation, so a hot repository spreads over its many paths.
+    distinct ``file_id`` values per path. One aggregate keyed by path, with map-side partial
+    aggregation, so a hot repository spreads over its many paths. Each column is picked on its
+    own: a job that only needs names neither reads nor shuffles file contents.
     """
-    record = F.struct(*[F.col(c) for c in RECORD_COLUMNS])
     order = F.struct("staged_at", "file_id")
-    agg = (log.groupBy("repo_url", "abs_path")
-           .agg(F.max_by(record, order).alias("r"),
-                F.count_distinct("file_id").alias("n_versions")))
-    return agg.select("repo_url", "abs_path", *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS],
-                      "n_versions")
+    return log.groupBy("repo_url", "abs_path").agg(
+        *(F.max_by(c, order).alias(c) for c in RECORD_COLUMNS),
+        F.count_distinct("file_id").alias("n_versions"))
 
 
 def version_rank(staged_at: str = "staged_at", file_id: str = "file_id") -> F.Column:

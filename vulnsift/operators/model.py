@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnsift.operators import features
+from vulnsift.sources import fs
 
 N_TREES = 100
 SEED = 42
@@ -78,7 +79,6 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved scanner model; a folder without one is an error, never an empty model."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved scanner model at {path}") from exc
+    if not fs.exists(SparkSession.active(), f"{path}/metadata"):
+        raise FileNotFoundError(f"no saved scanner model at {path}")
+    return PipelineModel.load(path)

@@ -64,11 +64,14 @@ def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_scan_per_target(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Upsert the newest scan of each target into the latest-result table and return it."""
+    """Upsert the newest scan of each target into the latest-result table and return it.
+
+    ``table_dir`` names a lasting table; without it the scans go to a new one.
+    """
     scans = read_table(spark, base_dir, "scan_results").filter(F.col("target") != PASTED_TARGET)
     updates = scans.select("target", "result_id", "scanned_at", "files_scanned",
                            F.size(F.coalesce("vulnerabilities", _empty())).cast("bigint").alias("n_vulnerabilities"))
-    root = table_dir or workspace.state_path(spark, "tables", "latest_scans", base_dir, updates.columns)
+    root = table_dir or workspace.fresh_path(spark, "tables/latest_scans")
     table = keyed_table.upsert(spark, root, updates, keys=["target"],
                                order=["scanned_at", "result_id"], id_col="result_id",
                                count_col="n_scans")
@@ -332,7 +335,8 @@ SELECT result_id, pos,
 FROM ({_FLAT_SQL})"""
 
 CONFIDENCE_BAND_HISTOGRAM_SQL = f"""
-SELECT vulnerability, least(9, floor(round(confidence * 100) / 10))::INT AS band, count(*)::BIGINT AS n
+SELECT vulnerability,
+       CASE WHEN confidence IS NOT NULL THEN least(9, floor(round(confidence * 100) / 10))::INT END AS band, count(*)::BIGINT AS n
 FROM ({_FLAT_SQL})
 WHERE vulnerability IS DISTINCT FROM 'Unable to scan (Empty file or only contains comments)'
 GROUP BY ALL"""

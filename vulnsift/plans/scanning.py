@@ -86,9 +86,10 @@ def current_file_versions(spark: SparkSession, base_dir: str, table_dir: str | N
     """Upsert the staging log into the current-files table and return the table.
 
     The table is keyed by (repo_url, abs_path); re-applying the same log changes nothing.
+    ``table_dir`` names a lasting table; without it the log goes to a new one.
     """
     log = read_table(spark, base_dir, "source_files")
-    root = table_dir or workspace.state_path(spark, "tables", "current_files", base_dir, log.columns)
+    root = table_dir or workspace.fresh_path(spark, "tables/current_files")
     table = keyed_table.upsert(spark, root, log, keys=["repo_url", "abs_path"],
                                order=["staged_at", "file_id"], id_col="file_id",
                                count_col="n_versions")
@@ -165,8 +166,9 @@ def unstaged_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- scoring jobs ------------------------------------------------------------------------
 
-def _model_and_classes(spark: SparkSession, base_dir: str):
-    model = forest.load_model(training.saved_model_path(spark, base_dir))
+def _model_and_classes(spark: SparkSession, base_dir: str, model_path: str | None = None):
+    """The model at ``model_path``, which must exist, or the one kept for this training corpus."""
+    model = forest.load_model(model_path or training.saved_model_path(spark, base_dir))
     return model, read_table(spark, base_dir, "vuln_classes")
 
 
@@ -181,7 +183,7 @@ def _score_log(log: DataFrame, model: PipelineModel, classes: DataFrame) -> Data
     return score_files(files, model, classes).select(*_SCORED_COLUMNS)
 
 
-def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
+def _scored(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Current Python files with status, prediction, verdict and confidence.
 
     Scoring is a function of one record, so every staged Python record is scored in the scan
@@ -189,23 +191,24 @@ def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
     file contents never cross the network. Superseded records are scored needlessly, which
     costs far less than shuffling their bytes.
     """
-    model, classes = _model_and_classes(spark, base_dir)
+    model, classes = _model_and_classes(spark, base_dir, model_path)
     log = read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
     return ops.latest_rows(_score_log(log, model, classes))
 
 
-def score_code(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scored(spark, base_dir).select("file_id", "repo_url", "status", "prediction",
+def score_code(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    return _scored(spark, base_dir, model_path).select("file_id", "repo_url", "status", "prediction",
                                            "verdict", "confidence")
 
 
 def _repos(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_files(spark, base_dir).select("repo_url").distinct()
+    return read_table(spark, base_dir, "source_files").select("repo_url").distinct()
 
 
-def scan_repositories(spark: SparkSession, base_dir: str, count_unscannable: bool = True) -> DataFrame:
+def scan_repositories(spark: SparkSession, base_dir: str, count_unscannable: bool = True,
+                      model_path: str | None = None) -> DataFrame:
     """One scan result per staged repository: files scanned and findings ordered by file."""
-    nested = nest_findings(_scored(spark, base_dir), "repo_url", count_unscannable)
+    nested = nest_findings(_scored(spark, base_dir, model_path), "repo_url", count_unscannable)
     empty = F.array().cast(FINDING_TYPE)
     return (_repos(spark, base_dir).join(nested, "repo_url", "left")
             .select(F.col("repo_url").alias("target"),

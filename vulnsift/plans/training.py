@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,7 +14,6 @@ from vulnsift.sources import corpus, fs
 from vulnsift.sources.tables import read_table, table_path
 
 _READY = "_MODEL_READY"
-_log = logging.getLogger(__name__)
 
 
 # ---- dataset -----------------------------------------------------------------------------
@@ -27,8 +25,7 @@ def labeled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned one-line snippets with labels: (sample_id, code_snippet, label, category_name)."""
-    return corpus.build_dataset(labeled_corpus(spark, base_dir),
-                                read_table(spark, base_dir, "vuln_classes"))
+    return corpus.build_dataset(labeled_corpus(spark, base_dir))
 
 
 def usable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,12 +50,11 @@ def class_counts(dataset: DataFrame) -> DataFrame:
 
 
 def build_training_dataset(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and label the corpus, write it as CSV and log the per-category counts."""
+    """Clean and label the corpus and write it as CSV, with the rows per category beside it."""
     dataset = training_dataset(spark, base_dir).persist()
     target = output_dir or workspace.fresh_path(spark, "datasets")
     corpus.write_dataset_csv(dataset, target)
-    for row in class_counts(dataset).collect():
-        _log.info("category %s: %d rows", row["category_name"], row["n"])
+    class_counts(dataset).write.mode("errorifexists").json(f"{target}-class-counts")
     return dataset
 
 
@@ -213,19 +209,17 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_and_evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split, fit features and forest on the training part, save, and report hold-out metrics.
 
-    Accuracy and the confusion matrix of the test part are printed; the per-class report
-    is returned.
+    Accuracy and the confusion matrix of the test part are written beside the model; the
+    per-class report is returned.
     """
     split = split_rows(spark, base_dir).persist()
     model = forest.fit_model(split.filter(F.col("split") == "train"))
-    forest.save_model(model, workspace.fresh_path(spark, "models"))
+    path = forest.save_model(model, workspace.fresh_path(spark, "models"))
     pairs = (forest.predict(model, split.filter(F.col("split") == "test"))
              .select("label", "prediction").persist())
-    acc = metrics.accuracy(pairs).first()
-    _log.info("hold-out accuracy %s over %s rows", acc["accuracy"], acc["n_test"])
-    for row in metrics.confusion_matrix(pairs).orderBy("actual", "predicted").collect():
-        _log.info("actual %s predicted %s: %s", row["actual"], row["predicted"], row["n"])
     cm = metrics.confusion_matrix(pairs)
+    metrics.accuracy(pairs).write.json(f"{path}-accuracy")
+    cm.write.json(f"{path}-confusion-matrix")
     return metrics.classification_report(cm, read_table(spark, base_dir, "vuln_classes"))
 
 
@@ -280,4 +274,4 @@ READ_LABELED_CORPUS_SQL = f"SELECT sample_id, category_name, file_name, code FRO
 
 CLASS_DISTRIBUTION_SQL = f"""
 SELECT category_name, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share
-FROM ({_CORPUS_SQL}) JOIN vuln_classes USING (category_name) GROUP BY 1"""
+FROM ({_CORPUS_SQL}) GROUP BY 1"""

@@ -26,12 +26,11 @@ def read_labeled_corpus(samples: DataFrame, categories=tuple(CATEGORY_LABELS)) -
         text.normalize_newlines("code").alias("code"))
 
 
-def build_dataset(corpus: DataFrame, classes: DataFrame) -> DataFrame:
+def build_dataset(corpus: DataFrame) -> DataFrame:
     """Cleaned one-line snippets with integer labels; duplicates and empty snippets kept."""
-    labels = classes.select("category_name", "label")
-    return (corpus.join(labels, "category_name")
-            .select("sample_id", text.clean_code("code").alias("code_snippet"),
-                    F.col("label").cast("int"), "category_name"))
+    labels = F.create_map(*(F.lit(x) for item in CATEGORY_LABELS.items() for x in item))
+    return corpus.select("sample_id", text.clean_code("code").alias("code_snippet"),
+                         labels[F.col("category_name")].alias("label"), "category_name")
 
 
 _CSV_OPTIONS = {

@@ -23,6 +23,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{st.getLen()}:{st.getModificationTime()}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -64,7 +64,9 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
     rank = F.struct(*[F.col(c) for c in order])
     merged = (fresh.groupBy(*keys).agg(F.max_by(record, rank).alias("_r"))
               .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in value_cols]))
-    target = _vdir(root, (versions[-1] + 1) if versions else 1)
+    # A job that stopped half-way may have left a folder without a marker; it is passed over.
+    tried = [int(n[1:]) for n in fs.list_children(spark, root) if n.startswith("v") and n[1:].isdigit()]
+    target = _vdir(root, max(tried, default=0) + 1)
     merged.write.mode("errorifexists").parquet(f"{target}/rows")
     if ids_new is not None:
         ids_new.distinct().write.mode("errorifexists").parquet(f"{target}/ids")

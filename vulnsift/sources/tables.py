@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnsift.sources import fs
+
 SCHEMAS = {
     "source_files": (
         "file_id BIGINT, target_id BIGINT, repo_url STRING, commit_sha STRING, root STRING, "
@@ -42,9 +44,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of ``base_dir`` as a file stream; new files of that name join it."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read one table of ``base_dir`` as a file stream, be it a single file or a folder of files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    path = table_path(base_dir, name)
+    if not fs.is_folder(spark, path):
+        path, reader = base_dir, reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(path)

@@ -12,8 +12,8 @@ from vulnsift.plans import training
 from vulnsift.sources.tables import read_table, stream_table
 from vulnsift.streaming.sinks import append_batch, read_committed
 
-# Copies of a request carry the same arrival time; state for a request_id is kept this long
-# past the newest arrival seen, which covers redeliveries in an arrival-ordered stream.
+# How long after the newest arrival a minute can still gain requests. Validation and scanning
+# have no such limit: they answer a first delivery however late it comes.
 DEDUP_DELAY = "1 hour"
 
 VALIDATED_SCHEMA = ("request_id BIGINT, endpoint STRING, status STRING, reject_reason STRING, "
@@ -46,17 +46,26 @@ def _latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def _unanswered(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
+    """Requests of a micro-batch that no earlier batch has written to ``tables``."""
+    fresh = batch.dropDuplicates(["request_id"])
+    for table in tables:
+        before = read_committed(batch.sparkSession, table, "request_id BIGINT")
+        fresh = fresh.join(before.filter(F.col("_batch_id") < batch_id), "request_id", "left_anti")
+    return fresh.select(batch.columns)
+
+
 def run_request_validation(spark: SparkSession, source: DataFrame, out_dir: str) -> tuple[str, str]:
     """Validate the request stream: accepted rows to the scan queue, rejects to quarantine."""
     queue, quarantine = f"{out_dir}/scan_queue", f"{out_dir}/quarantine"
-    validated = batch_requests.validate(batch_requests.parse(deduplicated(source))).select(
+    validated = batch_requests.validate(batch_requests.parse(source)).select(
         "request_id", "endpoint", "status", "reject_reason", "code", "url")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        append_batch(batch.filter(F.col("status") == "accepted"), queue, batch_id)
-        append_batch(batch.filter(F.col("status") == "rejected"), quarantine, batch_id)
-        batch.unpersist()
+        fresh = _unanswered(batch, batch_id, queue, quarantine).persist()
+        append_batch(fresh.filter(F.col("status") == "accepted"), queue, batch_id)
+        append_batch(fresh.filter(F.col("status") == "rejected"), quarantine, batch_id)
+        fresh.unpersist()
 
     _run(validated.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return queue, quarantine
@@ -64,7 +73,7 @@ def run_request_validation(spark: SparkSession, source: DataFrame, out_dir: str)
 
 def stream_request_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated requests after consuming the whole request log as a stream."""
-    out = out_dir or workspace.state_path(spark, "streams", "request_validation", base_dir, VALIDATED_SCHEMA)
+    out = out_dir or workspace.fresh_path(spark, "streams/request_validation")
     queue, quarantine = run_request_validation(spark, stream_table(spark, base_dir, "scan_requests"), out)
     both = read_committed(spark, queue, VALIDATED_SCHEMA).unionByName(
         read_committed(spark, quarantine, VALIDATED_SCHEMA))
@@ -76,19 +85,19 @@ def run_snippet_scans(spark: SparkSession, source: DataFrame, model_path: str, c
     """Answer pasted-code requests continuously; answers are appended to ``answers``."""
     model = forest.load_model(model_path)
     answers_dir = f"{out_dir}/answers"
-    code = batch_requests.code_requests(deduplicated(source))
+    code = batch_requests.code_requests(source)
     answered = batch_requests.answer_snippets(
         batch_requests.validate(batch_requests.parse(code)), model, classes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, answers_dir, batch_id)
+        append_batch(_unanswered(batch, batch_id, answers_dir), answers_dir, batch_id)
 
     _run(answered.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return answers_dir
 
 
 def stream_snippet_scans(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace.state_path(spark, "streams", "snippet_scans", base_dir, ANSWER_SCHEMA)
+    out = out_dir or workspace.fresh_path(spark, "streams/snippet_scans")
     answers = run_snippet_scans(spark, stream_table(spark, base_dir, "scan_requests"),
                                 training.saved_model_path(spark, base_dir),
                                 read_table(spark, base_dir, "vuln_classes"), out)
@@ -116,6 +125,6 @@ def run_request_volume(spark: SparkSession, source: DataFrame, out_dir: str) ->
 
 
 def request_volume_per_minute(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace.state_path(spark, "streams", "request_volume", base_dir, VOLUME_SCHEMA)
+    out = out_dir or workspace.fresh_path(spark, "streams/request_volume")
     table = run_request_volume(spark, stream_table(spark, base_dir, "scan_requests"), out)
     return _latest_by_key(read_committed(spark, table, VOLUME_SCHEMA), ["endpoint", "minute"])

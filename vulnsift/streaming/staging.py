@@ -32,7 +32,7 @@ def run_staged_file_ingest(spark: SparkSession, source: DataFrame, out_dir: str)
 
 
 def stream_staged_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace.state_path(spark, "streams", "staged_file_ingest", base_dir, TABLE_COLUMNS)
+    out = out_dir or workspace.fresh_path(spark, "streams/staged_file_ingest")
     table = run_staged_file_ingest(spark, stream_table(spark, base_dir, "source_files"), out)
     current = keyed_table.read(spark, table, count_col="n_versions")
     return current.select(*TABLE_COLUMNS, F.col("n_versions").cast("bigint"))
