@@ -53,15 +53,18 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _fit(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray,
          steps: int = 300, rate: float = 0.05, penalty: float = 1e-6) -> tuple[np.ndarray, float]:
     """Logistic regression by gradient steps of adapted size (Adam); weights and intercept."""
-    columns = np.concatenate([*rows, np.empty(0, np.int32)])
-    of_row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    values = ratios[columns]
+    blocks = [(np.concatenate(rows[at:at + 1000]), np.array([len(r) for r in rows[at:at + 1000]]),
+               labels[at:at + 1000]) for at in range(0, len(rows), 1000)]
     weights, mean, square = np.zeros((3, len(ratios) + 1))
     for step in range(1, steps + 1):
-        margin = np.bincount(of_row, values * weights[columns], len(rows)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - labels) / len(rows)
-        slope = np.append(np.bincount(columns, values * error[of_row], len(ratios)), error.sum())
-        slope[:-1] += penalty * weights[:-1]
+        slope, scaled = np.zeros_like(weights), ratios * weights[:-1]
+        for columns, lengths, wanted in blocks:  # a block at a time, which bounds the memory
+            of_row = np.repeat(np.arange(len(lengths)), lengths)
+            margin = np.bincount(of_row, scaled[columns], len(lengths)) + weights[-1]
+            error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - wanted) / len(rows)
+            slope[:-1] += np.bincount(columns, error[of_row], len(ratios))
+            slope[-1] += error.sum()
+        slope[:-1] = ratios * slope[:-1] + penalty * weights[:-1]
         mean += 0.1 * (slope - mean)
         square += 0.001 * (slope ** 2 - square)
         weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -95,12 +98,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_present(t, table.value).astype("<i4").tobytes() for t in _texts(batch)]
+            found = [_present(t, table.value).astype("<u2").tobytes() for t in _texts(batch)]
             yield pa.record_batch({"features": pa.array(found, pa.binary()),
                                    "label": batch["label"].cast(pa.int32())})
 
     rows = sample.mapInArrow(features, "features BINARY, label INT").collect()  # bounded sample
-    weights, intercept = _fit([np.frombuffer(r["features"], "<i4") for r in rows],
+    weights, intercept = _fit([np.frombuffer(r["features"], "<u2") for r in rows],
                               np.array([r["label"] > 0 for r in rows], float), ratios)
     return {"feature_of": feature_of, "weights": weights * ratios, "intercept": intercept}
 
