@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnsift.llm.ngrams import LETTERS, labelled_sample, ngram_buckets, text_bytes
-from vulnsift.llm.storage import read_documents
+from vulnsift.llm.storage import read_documents, stored
 
 SIZES = range(3, 4)
 BITS = 15
@@ -103,18 +103,20 @@ def fuse_evidence(weighed: DataFrame, languages: list[str], declared: Column, ho
     """Add ``text_language``, ``language`` and its ``probability`` to :func:`add_text_evidence`.
 
     Rows without a declared language or host are judged by the rest of the evidence. A text
-    without letters says nothing, and its row is ``und``.
+    without letters says nothing, and its row is ``und``. The evidence is stored, so each text is
+    weighed once; so are the tables of hosts and declarations, whose sizes are then known when
+    Spark decides how to join them.
     """
     k = len(languages)
     zeros = F.array(*[F.lit(0.0)] * k)
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
-    rows = weighed.select(
+    rows = stored(weighed.select(
         "row", "likelihoods", F.when(F.element_at("likelihoods", k) < 0, best).alias("best"),
         F.regexp_extract(F.lower(F.coalesce(declared, F.lit(""))), "^[a-z]+", 0).alias("declared"),
-        F.lower(F.coalesce(host, F.lit(""))).alias("host"))
+        F.lower(F.coalesce(host, F.lit(""))).alias("host")), "evidence")
     counts = F.array(*(F.sum(F.when(F.col("best") == i, 1.0).otherwise(0.0)) for i in range(k)))
 
-    narrow = rows.groupBy("host", "declared").agg(counts.alias("n"))
+    narrow = stored(rows.groupBy("host", "declared").agg(counts.alias("n")), "host_languages")
     added = F.array(*(F.sum(F.col("n")[i]) for i in range(k)))
     hosts = narrow.groupBy("host").agg(added.alias("n")).select(
         "host", "n", F.substring_index("host", ".", -2).alias("domain"),
@@ -124,13 +126,13 @@ def fuse_evidence(weighed: DataFrame, languages: list[str], declared: Column, ho
     domains = hosts.groupBy("domain").agg(added.alias("of_domain"))
     overall = [n or 0.0 for n in total.first()["of_all"]]
     even = F.array(*(F.lit((n + 1) / (sum(overall) + k)) for n in overall))
-    hosts = hosts.join(suffixes, "suffix").join(domains, "domain").select(
+    hosts = stored(hosts.join(suffixes, "suffix").join(domains, "domain").select(
         "host", F.col("n").alias("of_host"),
-        _smoothed(F.col("of_domain"), _smoothed(F.col("of_suffix"), even)).alias("wider"))
+        _smoothed(F.col("of_domain"), _smoothed(F.col("of_suffix"), even)).alias("wider")), "hosts")
 
     said = narrow.groupBy("declared").agg(added.alias("n"))
-    said = said.select("declared", F.when(F.col("declared") != "", F.array(*(
-        (F.col("n")[i] + 0.5) / (overall[i] + 0.5 * k) for i in range(k)))).alias("says"))
+    said = stored(said.select("declared", F.when(F.col("declared") != "", F.array(*(
+        (F.col("n")[i] + 0.5) / (overall[i] + 0.5 * k) for i in range(k)))).alias("says")), "declared")
 
     own = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.when(i == F.col("best"), 1.0).otherwise(0.0))
@@ -158,5 +160,7 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     weighed = add_text_evidence(pages, "html", model, markup=True)
     declared = F.regexp_extract("row.html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
     host = F.regexp_extract("row.url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
-    found = fuse_evidence(weighed, model["languages"], declared, host)
+    weighed = weighed.select(F.struct("row.page_id", declared.alias("declared"), host.alias("host"))
+                             .alias("row"), "likelihoods")
+    found = fuse_evidence(weighed, model["languages"], F.col("row.declared"), F.col("row.host"))
     return found.select("row.page_id", "host", "declared", "text_language", "language", "probability")
