@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: White space before a space: there the tokenizer looks past the cut, so such texts go whole.
 SPACE_RUN = r"[\t-\r\x1c-\x20\x{85}\p{Z}] "
+#: Pieces encoded in one call; the encoder needs far more memory than its result.
+ENCODED_AT_ONCE = 20_000
 
 
 class PieceMemory:
@@ -34,7 +36,8 @@ class PieceMemory:
         unseen = np.flatnonzero(at < 0)
         if len(unseen):
             new = [pieces[i] for i in unseen]
-            ids, lengths = self.encode(new)
+            coded = [self.encode(new[i:i + ENCODED_AT_ONCE]) for i in range(0, len(new), ENCODED_AT_ONCE)]
+            ids, lengths = map(np.concatenate, zip(*coded))
             known = len(self.places)
             end = int(self.ends[known])
             self.ids = _grown(self.ids, end + len(ids))
