@@ -6,7 +6,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from vulnsift.functions import requests, rules
+from vulnsift.functions import requests, rules, text
 from vulnsift.plans import scanning
 from vulnsift.sources import archives, corpus
 from vulnsift.streaming import sinks
@@ -64,3 +64,38 @@ def test_jobs_on_names_do_not_read_file_contents(spark, sf0001):
 def test_a_given_model_must_exist(spark, sf0001, scratch):
     with pytest.raises(FileNotFoundError):
         scanning.score_code(spark, sf0001, model_path=scratch)
+
+
+def test_bytes_break_where_python_stops_decoding(spark):
+    cases = [b"", b"abc", "aé€😀z".encode(), b"\xff", b"ab\xc3", b"\xc3\xa0\xa0", b"x\xe2\x82", b"\xe0\x80\x80",
+             b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xf0\x9f\x98\x80\x80", b"\xc0\xaf", b"\xef\xbb\xbfok", None]
+
+    def stop(data):
+        try:
+            data is None or data.decode()
+        except UnicodeDecodeError as e:
+            return e.start
+
+    df = spark.createDataFrame([(c,) for c in cases], "content binary")
+    rows = df.select("content", text.invalid_utf8_offset("content").alias("at")).collect()
+    assert [r["at"] for r in rows] == [stop(c) for c in cases]
+
+
+def test_refused_files_lie_apart(spark, data_dir, scratch):
+    base = f"{data_dir}/sf0.01"
+    rows = scanning.strict_source_read(spark, base, f"{scratch}/read").collect()
+    lenient = {r["file_id"]: r["code"] for r in scanning.decode_source(spark, base).collect()}
+    assert len(rows) == scanning.current_files(spark, base).count()
+    assert {r["status"] for r in rows} == {"ok", "invalid", "error"}
+    for r in rows:
+        assert (r["code"] is not None) == (r["status"] == "ok")
+        assert (r["bad_offset"] is not None) == (r["status"] == "invalid")
+        assert r["status"] != "ok" or r["code"] == lenient[r["file_id"]]
+    refused = spark.read.parquet(f"{scratch}/read/status=invalid")
+    assert refused.count() == sum(r["status"] == "invalid" for r in rows)
+
+
+def test_text_jobs_shuffle_results_only(spark, sf0001):
+    plan = scanning.duplicate_source_files(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan.split("content_hash", 1)[1]
+    assert "max_by(struct(file_id" in grouped and "max_by(content" not in plan

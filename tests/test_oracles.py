@@ -17,6 +17,7 @@ CASES = {
     "rank_findings": (results.rank_findings, results.RANK_FINDINGS_SQL),
     "confidence_band_histogram": (results.confidence_band_histogram, results.CONFIDENCE_BAND_HISTOGRAM_SQL),
     "findings_daily_trend": (results.findings_daily_trend, results.FINDINGS_DAILY_TREND_SQL),
+    "findings_per_owner_trend": (results.findings_per_owner_trend, results.FINDINGS_PER_OWNER_TREND_SQL),
     "format_findings": (results.format_findings, results.FORMAT_FINDINGS_SQL),
     "repository_security_report": (results.repository_security_report, results.REPOSITORY_SECURITY_REPORT_SQL),
     "current_file_versions": (scanning.current_file_versions, scanning.CURRENT_FILE_VERSIONS_SQL),

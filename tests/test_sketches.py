@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from vulnsift.functions import text
 from vulnsift.operators.near_duplicates import near_duplicate_pairs
-from vulnsift.plans import sketches
+from vulnsift.plans import sketches, training
+from vulnsift.plans.scanning import scanned_files
 
 
 def test_distinct_terms_within_error(spark, sf001):
@@ -29,7 +30,8 @@ def test_top_terms_are_exact(spark, sf001):
 def test_quantiles_within_rank_error(spark, sf001):
     q = {r["repo_url"]: r for r in sketches.file_size_quantiles(spark, sf001).collect()}
     sizes = {}
-    for r in sketches._readable_python(spark, sf001).select("repo_url", "size_bytes").collect():
+    files = scanned_files(spark, sf001).filter("content is not null")
+    for r in files.select("repo_url", "size_bytes").collect():
         sizes.setdefault(r[0], []).append(r[1])
     for repo, vals in sizes.items():
         vals.sort()
@@ -63,7 +65,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 
 def test_near_duplicate_job_matches_brute_force(spark, sf001):
-    files = (sketches._readable_python(spark, sf001)
+    files = (scanned_files(spark, sf001).filter("content is not null")
              .select("file_id", "repo_url",
                      text.tokenize(text.clean_code(text.decode_source("content"))).alias("t"))
              .filter(F.size("t") >= 20).collect())
@@ -79,3 +81,16 @@ def test_near_duplicate_job_matches_brute_force(spark, sf001):
                     expect.add((a, b))
     got = {(r[0], r[1]) for r in sketches.near_duplicate_files(spark, sf001).collect()}
     assert got <= expect and len(got) >= 0.8 * len(expect)
+
+
+def test_vocabulary_coverage_counts_known_terms(spark, sf0001):
+    known = {r["term"] for r in training.fit_vocabulary(spark, sf0001).collect()}
+    expect = {}
+    for r in sketches._terms(spark, sf0001).filter("code_snippet <> ''").select("repo_url", "terms").collect():
+        n = sum(t in known for t in r["terms"])
+        files, terms, found, blind = expect.get(r["repo_url"], (0, 0, 0, 0))
+        expect[r["repo_url"]] = (files + 1, terms + len(r["terms"]), found + n, blind + (n == 0))
+    rows = sketches.vocabulary_coverage_per_repo(spark, sf0001).collect()
+    got = {r["repo_url"]: (r["n_files"], r["n_terms"], r["n_known_terms"], r["n_blind_files"]) for r in rows}
+    assert got == expect
+    assert all(r["known_share"] == (r["n_known_terms"] / r["n_terms"] if r["n_terms"] else None) for r in rows)

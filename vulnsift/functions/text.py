@@ -56,6 +56,26 @@ def decode_source(content: Column | str) -> Column:
     return normalize_newlines(decode_utf8_ignore(content))
 
 
+# Well-formed UTF-8 characters of several bytes, as bytes read one per character, by their length.
+MULTIBYTE_CHARACTERS = {
+    2: r"[\xC2-\xDF][\x80-\xBF]",
+    3: r"(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]",
+    4: r"(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}",
+}
+
+
+def invalid_utf8_offset(content: Column | str) -> Column:
+    """Length of the longest well-formed start of ``content``; null if all of it is well-formed.
+
+    Well-formed characters are overwritten with as many letters, so the first byte above 127
+    that is left begins the first bad one.
+    """
+    rest = F.decode(_col(content), "ISO-8859-1")
+    for length, pattern in MULTIBYTE_CHARACTERS.items():
+        rest = F.regexp_replace(rest, pattern, "x" * length)
+    return (F.nullif(F.regexp_instr(rest, F.lit(r"[^\x00-\x7F]")), F.lit(0)) - 1).cast("bigint")
+
+
 def strip_comments(text: Column | str) -> Column:
     """Delete each ``#`` and the rest of its line (LF ends a line; CR does not)."""
     return F.regexp_replace(_col(text), "#[^\n]*", "")

@@ -75,6 +75,11 @@ def scannable_files(current: DataFrame) -> DataFrame:
             .withColumn("file", text.relative_path("abs_path", "root")))
 
 
+def is_readable() -> F.Column:
+    """``readable``: whether a staged record has content, which an empty file has too."""
+    return F.col("content").isNotNull().alias("readable")
+
+
 def with_file_status(files: DataFrame) -> DataFrame:
     """``status`` 'error' for unreadable files (null content), else 'ok'; ``error`` the reason."""
     unreadable = F.col("content").isNull()
@@ -99,11 +104,11 @@ def mark_unscannable(files: DataFrame) -> DataFrame:
 def scan_coverage(current: DataFrame) -> DataFrame:
     """Per repository: files, Python files, skipped, unreadable, empty and readable bytes."""
     py = is_python_path("abs_path")
-    readable_py = py & F.col("content").isNotNull()
+    readable_py = py & F.col("readable")
     return (current.groupBy("repo_url").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(py).alias("n_py"),
-        F.count_if(py & F.col("content").isNull()).alias("n_unreadable"),
+        F.count_if(py & ~F.col("readable")).alias("n_unreadable"),
         F.count_if(py & (F.col("size_bytes") == 0)).alias("n_empty"),
         F.coalesce(F.sum(F.when(readable_py, F.col("size_bytes"))), F.lit(0)).cast("bigint")
         .alias("py_bytes"))
@@ -114,12 +119,11 @@ def scan_coverage(current: DataFrame) -> DataFrame:
 def duplicate_contents(files: DataFrame) -> DataFrame:
     """Contents held by at least two files: SHA-256, size, file and repository counts.
 
-    Grouping by the digest keeps only 64 hex characters in the shuffle; the distinct
+    ``files`` has the digest as ``content_hash``, so no content is shuffled; the distinct
     repository count is planned as a two-level aggregate, so a very common content does
     not pile up in one task.
     """
-    return (files.withColumn("content_hash", F.sha2("content", 256))
-            .groupBy("content_hash")
+    return (files.groupBy("content_hash")
             .agg(F.max("size_bytes").alias("size_bytes"),
                  F.count(F.lit(1)).alias("n_files"),
                  F.count_distinct("repo_url").alias("n_repos"))

@@ -198,6 +198,19 @@ def findings_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("result_id").alias("n_scans")))
 
 
+def findings_per_owner_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scans and findings of each repository owner by week, which begins on Monday in UTC.
+
+    Findings are counted inside each scan's array, so a week without findings keeps its row.
+    """
+    scans = unique_scans(spark, base_dir).filter(F.col("target").startswith(GITHUB_PREFIX))
+    n = F.size(F.filter(F.coalesce("vulnerabilities", _empty()),
+                        lambda v: v["vulnerability"].isNull() | (v["vulnerability"] != SAFE_VERDICT)))
+    return (scans.groupBy(rules.github_owner("target").alias("owner"),
+                          F.trunc(utc_day("scanned_at"), "week").alias("week"))
+            .agg(F.count(F.lit(1)).alias("n_scans"), F.sum(n).alias("n_findings")))
+
+
 def repository_security_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals and risk tier per scan, then its findings ranked by confidence.
 
@@ -346,6 +359,13 @@ SELECT (scanned_at AT TIME ZONE 'UTC')::DATE AS day, vulnerability, count(*)::BI
        count(DISTINCT result_id)::BIGINT AS n_scans
 FROM ({_FLAT_SQL}) GROUP BY ALL"""
 
+FINDINGS_PER_OWNER_TREND_SQL = f"""
+SELECT split_part(substr(s.target, 20), '/', 1) AS owner,
+       date_trunc('week', (s.scanned_at AT TIME ZONE 'UTC')::DATE)::DATE AS week,
+       count(DISTINCT s.result_id)::BIGINT AS n_scans, count(f.pos)::BIGINT AS n_findings
+FROM ({_SCANS_SQL}) s LEFT JOIN ({_FLAT_SQL}) f ON f.result_id = s.result_id
+WHERE starts_with(s.target, 'https://github.com/') GROUP BY ALL"""
+
 FORMAT_FINDINGS_SQL = f"""
 SELECT f.result_id, f.pos, 'HIGH' AS risk_level,
        CASE WHEN confidence IS NULL THEN NULL ELSE printf('%.1f%%', confidence * 100) END AS pct1,

@@ -106,54 +106,87 @@ def relative_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.select("file_id", "repo_url", text.relative_path("abs_path", "root").alias("file"))
 
 
-def decode_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = current_files(spark, base_dir).filter(F.col("content").isNotNull())
-    return cur.select("file_id", text.decode_source("content").alias("code"))
+def staged_python(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staged records of files the scanner reads, superseded ones too."""
+    return read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
+
 
+def current_values(log: DataFrame, *values: str | F.Column) -> DataFrame:
+    """What each current file of a staging log gives for ``values``.
+
+    Values are worked out where a record is read. Only they cross the network to find each
+    path's current record, never file contents.
+    """
+    return ops.latest_rows(log.select("repo_url", "abs_path", "file_id", "staged_at", *values))
 
-def _decoded_python(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (scanned_files(spark, base_dir).filter(F.col("content").isNotNull())
-            .select("file_id", text.decode_source("content").alias("code")))
+
+def _current_text(log: DataFrame, code: F.Column, name: str = "code") -> DataFrame:
+    """``code`` of each current readable file; it is null where there is no content."""
+    return current_values(log, code.alias(name)).filter(F.col(name).isNotNull()).select("file_id", name)
+
+
+def decode_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _current_text(read_table(spark, base_dir, "source_files"), text.decode_source("content"))
 
 
 def strip_comments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _decoded_python(spark, base_dir).select("file_id", text.strip_comments("code").alias("code"))
+    return _current_text(staged_python(spark, base_dir), text.strip_comments(text.decode_source("content")))
 
 
 def strip_triple_quoted(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _decoded_python(spark, base_dir).select(
-        "file_id", text.strip_triple_quoted("code").alias("code"))
+    return _current_text(staged_python(spark, base_dir),
+                         text.strip_triple_quoted(text.decode_source("content")))
 
 
 def flatten_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _decoded_python(spark, base_dir).select("file_id", text.flatten_lines("code").alias("code"))
+    return _current_text(staged_python(spark, base_dir), text.flatten_lines(text.decode_source("content")))
 
 
 def clean_code(spark: SparkSession, base_dir: str) -> DataFrame:
-    snippet = text.clean_code("code")
-    return _decoded_python(spark, base_dir).select(
-        "file_id", snippet.alias("code_snippet"), (snippet == "").alias("is_empty"))
+    snippets = _current_text(staged_python(spark, base_dir),
+                             text.clean_code(text.decode_source("content")), "code_snippet")
+    return snippets.withColumn("is_empty", F.col("code_snippet") == "")
+
+
+def strict_source_read(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read current files as UTF-8 without repair: text, or the offset where a file breaks.
+
+    The rows are written to ``output_dir`` in one folder for each status, so refused files lie
+    apart from text that later jobs may read.
+    """
+    log = read_table(spark, base_dir, "source_files").withColumn(
+        "bad_offset", text.invalid_utf8_offset("content"))
+    code = F.when(F.col("bad_offset").isNull(), text.normalize_newlines(F.col("content").cast("string")))
+    current = current_values(log, "bad_offset", code.alias("code"))
+    status = (F.when(F.col("bad_offset").isNotNull(), "invalid")
+              .when(F.col("code").isNull(), "error").otherwise("ok"))
+    path = output_dir or workspace.fresh_path(spark, "strict_read")
+    (current.select("file_id", "repo_url", status.alias("status"), "code", "bad_offset")
+     .write.partitionBy("status").parquet(path))
+    schema = "file_id BIGINT, repo_url STRING, status STRING, code STRING, bad_offset BIGINT"
+    return spark.read.schema(schema).parquet(path).select("file_id", "repo_url", "status", "code", "bad_offset")
 
 
 def isolate_file_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.with_file_status(scanned_files(spark, base_dir)).select(
-        "file_id", "repo_url", "status", "error")
+    marked = ops.with_file_status(staged_python(spark, base_dir))
+    return current_values(marked, "status", "error").select("file_id", "repo_url", "status", "error")
 
 
 def mark_unscannable_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    readable = scanned_files(spark, base_dir).filter(F.col("content").isNotNull())
-    return ops.mark_unscannable(ops.with_clean_code(readable)).select(
-        "file_id", "repo_url", "status", "verdict", "confidence")
+    marked = ops.mark_unscannable(ops.with_clean_code(staged_python(spark, base_dir)))
+    current = current_values(marked, "status", "verdict", "confidence", ops.is_readable())
+    return current.filter("readable").select("file_id", "repo_url", "status", "verdict", "confidence")
 
 
 def scan_coverage_per_repo(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.scan_coverage(current_files(spark, base_dir))
+    log = read_table(spark, base_dir, "source_files")
+    return ops.scan_coverage(current_values(log, "size_bytes", ops.is_readable()))
 
 
 def duplicate_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    files = scanned_files(spark, base_dir).filter(
-        F.col("content").isNotNull() & (F.col("size_bytes") > 0))
-    return ops.duplicate_contents(files)
+    digest = F.sha2("content", 256).alias("content_hash")
+    files = current_values(staged_python(spark, base_dir), "size_bytes", digest)
+    return ops.duplicate_contents(files.filter(F.col("content_hash").isNotNull() & (F.col("size_bytes") > 0)))
 
 
 def unstaged_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +225,7 @@ def _scored(spark: SparkSession, base_dir: str, model_path: str | None = None) -
     costs far less than shuffling their bytes.
     """
     model, classes = _model_and_classes(spark, base_dir, model_path)
-    log = read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
+    log = staged_python(spark, base_dir)
     return ops.latest_rows(_score_log(log, model, classes))
 
 
@@ -260,7 +293,7 @@ def rescan_changed_files(spark: SparkSession, base_dir: str,
     (repo_url, abs_path) and keeps the newest staging.
     """
     model, classes = _model_and_classes(spark, base_dir)
-    log = read_table(spark, base_dir, "source_files").filter(ops.is_python_path("abs_path"))
+    log = staged_python(spark, base_dir)
     winners = ops.current_version_keys(log)
     recent = (log.filter(F.col("staged_at") >= F.lit(cutoff))
               .withColumn("_rank", ops.version_rank())
