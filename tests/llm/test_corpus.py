@@ -6,6 +6,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -207,6 +209,28 @@ def test_nearest_vectors_with_copies_and_invalid_rows(spark):
     assert nearest_vectors.nearest_vectors(df.limit(0), "true", 5).count() == 0
 
 
+def near_by_brute_force(vectors, query, k):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = np.round(unit @ unit[query], 14)
+    score[query] = -2
+    return np.lexsort((np.arange(len(score)), -score))[:k].tolist()
+
+
+def found_neighbours(spark, vectors, asks, scratch):
+    pq.write_table(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}), f"{scratch}/vectors.parquet")
+    got = {}
+    found = nearest_vectors.nearest_vectors(spark.read.parquet(f"{scratch}/vectors.parquet"), asks, 5)
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    return got
+
+
+def test_no_neighbour_is_lost_in_a_large_table(spark, scratch):
+    vectors = np.random.default_rng(2).standard_normal((100_000, 32))
+    got = found_neighbours(spark, vectors, "id % 5000 = 0", scratch)
+    assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 100_000, 5000)}
+
+
 @pytest.fixture(scope="module")
 def invented(spark):
     """Invented words in two languages; toxic texts hold the invented insult 'grozzle'."""

@@ -1,12 +1,11 @@
-"""Nearest vectors by cosine, found as neighbours on several Hilbert curves.
+"""Nearest vectors by cosine: an exact search in blocks along a Hilbert curve.
 
-A Hilbert curve through a few projected dimensions keeps near vectors near each other, except
-where the curve turns away between them. Several curves, each through other directions and
-shifted by another offset, rarely turn away at the same place. On each curve a query looks at the
-vectors right before and after it, and all that it has seen is ranked by the exact cosine.
+A Hilbert curve through a few projected dimensions keeps near vectors near each other, so a block
+of neighbours on the curve fills a narrow cone. A query skips a block whose cone lies further
+away than what it has found already, and is compared with all vectors of the others. Where
+vectors have no near neighbours no block can be skipped, and every query sees the whole table.
 
-Equal vectors are one point of a curve. So however common a vector is, it takes one place in a
-window, and its smallest ids stand for all of them.
+Equal vectors are one point, and its smallest ids stand for all of them.
 """
 
 from __future__ import annotations
@@ -15,17 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnsift.llm.storage import stored
 
-CURVES = 32
-#: Vectors compared with a query on each curve.
-WINDOW = 1024
-#: Rows of curves in one partition; a window never leaves its partition.
-PARTITION_ROWS = 50_000
+#: Points compared with a query at once.
+BLOCK = 1024
+#: Points in one file, which one task searches.
+FILE_ROWS = 16_384
+#: Numbers in the queries that executors hold at a time; more queries take more passes.
+QUERY_VALUES = 4 << 20
 DIMENSIONS = 16
 CELL_BITS = 3
 
@@ -53,66 +54,84 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_keys(vectors: np.ndarray, curves: int) -> np.ndarray:
-    """Key of each vector on each curve; directions and shifts depend on the curve's number."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    keys = np.empty((len(unit), curves), np.int64)
-    for curve in range(curves):
-        random = np.random.default_rng(curve)
-        directions = random.standard_normal((unit.shape[1], DIMENSIONS))
-        # A projected unit vector spreads as 1 / sqrt(n); six of these widths cover the cells.
-        spread = unit @ directions
-        shift = random.uniform(0, 1, DIMENSIONS)
-        cells = np.floor((spread / 6 + 0.5) * ((1 << CELL_BITS) - 1) + shift)
-        keys[:, curve] = hilbert_keys(np.clip(cells, 0, (1 << CELL_BITS) - 1), CELL_BITS)
-    return keys
+def curve_keys(vectors: np.ndarray) -> np.ndarray:
+    """Key of each vector on the curve through some random directions."""
+    unit = _unit(vectors)
+    directions = np.random.default_rng(0).standard_normal((unit.shape[1], DIMENSIONS))
+    # A projected unit vector has a standard normal spread; six of these widths cover the cells.
+    cells = np.floor((unit @ directions / 6 + 0.5) * (1 << CELL_BITS))
+    return hilbert_keys(np.clip(cells, 0, (1 << CELL_BITS) - 1), CELL_BITS)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _add_keys(curves: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                keys = pa.array(curve_keys(_matrix(batch["vector"]), curves).ravel())
-                keys = pa.FixedSizeListArray.from_arrays(keys, curves).cast(pa.list_(pa.int64()))
-                yield pa.record_batch({**{c: batch[c] for c in batch.schema.names}, "keys": keys})
-    return run
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.record_batch({**{c: batch[c] for c in batch.schema.names},
+                                   "key": pa.array(curve_keys(_matrix(batch["vector"])))})
+
 
+def _angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1))
+
+
+def search_blocks(queries: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]],
+                  n_best: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and cosines of the ``n_best`` nearest points of each query, nearest first.
+
+    ``blocks`` gives ids and unit vectors. Places that no point fills have a cosine of -2.
+    """
+    found = np.zeros((len(queries), n_best), np.int64)
+    best = np.full((len(queries), n_best), -2.0)
+    for points, unit in blocks:
+        centre = unit.mean(axis=0)
+        centre /= np.linalg.norm(centre) or 1
+        radius = _angle(unit @ centre).max()
+        # Rounding moves an angle by far less than the margin.
+        reached = np.flatnonzero(_angle(queries @ centre) - radius <= _angle(best[:, -1]) + 1e-6)
+        for at in range(0, len(reached), BLOCK):
+            rows = reached[at:at + BLOCK]
+            cosine = queries[rows] @ unit.T
+            least = best[rows, -1]
+            if len(points) > n_best and least.min() < -1:
+                least = np.maximum(least, np.partition(cosine, -n_best, axis=1)[:, -n_best])
+            row, column = np.nonzero(cosine >= least[:, None])
+            changed = np.unique(row)
+            row = np.concatenate([row, np.repeat(changed, n_best)])
+            score = np.concatenate([cosine[row[:len(column)], column], best[rows[changed]].ravel()])
+            point = np.concatenate([points[column], found[rows[changed]].ravel()])
+            order = np.lexsort((point, -score, row))
+            first = np.searchsorted(row[order], changed)
+            kept = order[first[:, None] + np.arange(n_best)]
+            best[rows[changed]], found[rows[changed]] = score[kept], point[kept]
+    return found, best
+
+
+def _search(queries: Broadcast, n_best: int):
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                yield part["point"].to_numpy(), _unit(_matrix(part["vector"]))
 
-def _search(window: int, n_best: int):
-    """Compares each query with the vectors around it; rows come by curve and key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)  # no more than PARTITION_ROWS or so
-        if not held:
-            return
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()
-        rows = rows[0] if rows else held[0]
-        curve, point, asks = (rows[c].to_numpy(zero_copy_only=False) for c in ("curve", "point", "asks"))
-        vectors = _matrix(rows["vector"])
-        norms = np.linalg.norm(vectors, axis=1)
-        query, found, score = [], [], []
-        for at in np.flatnonzero(asks):
-            first, last = np.searchsorted(curve, [curve[at], curve[at] + 1])
-            low = max(first, min(at - window // 2, last - window))
-            high = min(last, low + window)
-            cosine = vectors[low:high] @ vectors[at] / (norms[low:high] * norms[at])
-            best = np.lexsort((point[low:high], -cosine))[:n_best]
-            query.append(np.full(len(best), point[at]))
-            found.append(point[low:high][best])
-            score.append(cosine[best])
-        if query:
-            yield pa.record_batch({"query": pa.array(np.concatenate(query)),
-                                   "point": pa.array(np.concatenate(found)),
-                                   "near": pa.array(np.concatenate(score))})
+        asked, unit = queries.value
+        found, best = search_blocks(unit, blocks(batches), n_best)
+        row, place = np.nonzero(best > -2)
+        yield pa.record_batch({"query": pa.array(asked[row]), "point": pa.array(found[row, place]),
+                               "score": pa.array(best[row, place])})
     return run
 
 
-def nearest_vectors(vectors: DataFrame, asks: str, k: int, curves: int = CURVES,
-                    window: int = WINDOW) -> DataFrame:
-    """The ``k`` nearest other rows found for each row of ``vectors`` (id, vector) that ``asks``.
+def nearest_vectors(vectors: DataFrame, asks: str, k: int) -> DataFrame:
+    """The ``k`` nearest other rows for each row of ``vectors`` (id, vector) that ``asks``.
 
     Nearness is the cosine in double precision, ties go to the smaller id. Vectors that are null,
     zero or hold null or non-finite components take no part, nor do rows without an id. All
@@ -120,28 +139,38 @@ def nearest_vectors(vectors: DataFrame, asks: str, k: int, curves: int = CURVES,
     """
     valid = (F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    rows = stored(vectors.select("id", "vector").filter(valid), "vectors")
+    rows = stored(vectors.select("id", "vector").filter(valid).select(
+        "id", "vector", F.coalesce(F.expr(asks), F.lit(False)).alias("asks")), "vectors")
     # Of equal vectors the k + 1 smallest ids can be among the answers.
     same = Window.partitionBy("vector").orderBy("id")
     firsts = rows.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1)
-    asked = rows.filter(asks).groupBy("vector").agg(F.lit(True).alias("asks"))
-    points = stored(
-        firsts.groupBy("vector").agg(F.min("id").alias("point"), F.collect_list("id").alias("ids"))
-        .join(asked, "vector", "left").select("point", "ids", "vector", F.coalesce("asks", F.lit(False)).alias("asks")),
-        "points")
-    parts = -(-points.count() * curves // PARTITION_ROWS) or 1
-    narrow = points.select("point", "vector", "asks")
-    with_keys = T.StructType([*narrow.schema, T.StructField("keys", T.ArrayType(T.LongType()))])
-    keyed = narrow.mapInArrow(_add_keys(curves), with_keys)
-    near = (keyed.select("point", "vector", "asks", F.posexplode("keys").alias("curve", "key"))
-            .repartitionByRange(parts, "curve", "key", "point").sortWithinPartitions("curve", "key", "point")
-            .mapInArrow(_search(window, k + 1), "query BIGINT, point BIGINT, near DOUBLE"))
-    best = near.groupBy("query", "point").agg(F.max("near").alias("score"))
+    asked = rows.filter("asks").groupBy("vector").agg(F.lit(True).alias("asks"))
+    points = (firsts.groupBy("vector").agg(F.min("id").alias("point"), F.collect_list("id").alias("ids"))
+              .join(asked, "vector", "left")
+              .select("point", "ids", "vector", F.coalesce("asks", F.lit(False)).alias("asks")))
+    points = stored(points, "points")
+    size = points.agg(F.count("*").alias("n"), F.count_if("asks").alias("asked"),
+                      F.max(F.size("vector")).alias("length")).first()
+    narrow = points.select("point", "vector")
+    with_key = T.StructType([*narrow.schema, T.StructField("key", T.LongType())])
+    ordered = stored(narrow.mapInArrow(_add_keys, with_key)
+                     .repartitionByRange(-(-size["n"] // FILE_ROWS) or 1, "key", "point")
+                     .sortWithinPartitions("key", "point").select("point", "vector"), "curve")
+
+    near = vectors.sparkSession.createDataFrame([], "query BIGINT, point BIGINT, score DOUBLE")
+    passes = -(-size["asked"] * (size["length"] or 0) // QUERY_VALUES)
+    for i in range(passes):
+        part = points.filter("asks").filter(F.pmod(F.xxhash64("point"), F.lit(passes)) == i)
+        held = part.select("point", "vector").toArrow().combine_chunks()
+        if held.num_rows:
+            queries = vectors.sparkSession.sparkContext.broadcast(
+                (held["point"].to_numpy(), _unit(_matrix(held["vector"].combine_chunks()))))
+            near = near.unionByName(ordered.mapInArrow(_search(queries, k + 1), near.schema))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
-    best = best.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1)
+    best = near.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1)
     answers = best.join(points.select("point", "ids"), "point").select(
         "query", "score", F.explode("ids").alias("vec_id"))
-    queries = rows.filter(asks).join(points.select("vector", F.col("point").alias("query")), "vector")
+    queries = rows.filter("asks").join(points.select("vector", F.col("point").alias("query")), "vector")
     ranked = (queries.select("query", F.col("id").alias("query_id")).join(answers, "query")
               .filter("query_id <> vec_id")
               .withColumn("rank", F.row_number().over(
