@@ -231,6 +231,14 @@ def test_no_neighbour_is_lost_in_a_large_table(spark, scratch):
     assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 100_000, 5000)}
 
 
+def test_neighbours_in_large_groups_of_almost_equal_vectors(spark, scratch):
+    chance = np.random.default_rng(3)
+    vectors = chance.standard_normal(16) + 1e-3 * chance.standard_normal((40_000, 16))
+    vectors[1::2] = np.arange(1, 20_001)[::-1, None] * np.arange(1.0, 17)  # one direction, many lengths
+    got = found_neighbours(spark, vectors, "id % 4001 = 0", scratch)
+    assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 40_000, 4001)}
+
+
 @pytest.fixture(scope="module")
 def invented(spark):
     """Invented words in two languages; toxic texts hold the invented insult 'grozzle'."""

@@ -5,7 +5,7 @@ of neighbours on the curve fills a narrow cone. A query skips a block whose cone
 away than what it has found already, and is compared with all vectors of the others. Where
 vectors have no near neighbours no block can be skipped, and every query sees the whole table.
 
-Equal vectors are one point, and its smallest ids stand for all of them.
+Vectors of one direction are one point, and its smallest ids stand for all of them.
 """
 
 from __future__ import annotations
@@ -139,8 +139,11 @@ def nearest_vectors(vectors: DataFrame, asks: str, k: int) -> DataFrame:
     """
     valid = (F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    # Division rounds the same quotient alike, so multiples of a vector become equal.
+    largest = F.array_max(F.transform("vector", F.abs)).cast("double")
+    direction = F.transform("vector", lambda x: x.cast("double") / largest + 0.0)
     rows = stored(vectors.select("id", "vector").filter(valid).select(
-        "id", "vector", F.coalesce(F.expr(asks), F.lit(False)).alias("asks")), "vectors")
+        "id", direction.alias("vector"), F.coalesce(F.expr(asks), F.lit(False)).alias("asks")), "vectors")
     # Of equal vectors the k + 1 smallest ids can be among the answers.
     same = Window.partitionBy("vector").orderBy("id")
     firsts = rows.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1)
