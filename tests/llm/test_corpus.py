@@ -239,6 +239,14 @@ def test_neighbours_in_large_groups_of_almost_equal_vectors(spark, scratch):
     assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 40_000, 4001)}
 
 
+def test_neighbours_beyond_the_edge_of_a_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "FILE_ROWS", 50)
+    monkeypatch.setattr(nearest_vectors, "QUERY_VALUES", 1000)
+    vectors = np.random.default_rng(4).standard_normal((600, 8))
+    got = found_neighbours(spark, vectors, "id % 3 = 0", scratch)
+    assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 600, 3)}
+
+
 @pytest.fixture(scope="module")
 def invented(spark):
     """Invented words in two languages; toxic texts hold the invented insult 'grozzle'."""
