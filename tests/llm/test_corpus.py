@@ -285,3 +285,14 @@ def test_class_model_beats_the_unigram_base(invented, docs, none):
     rows = class_model.score_texts(docs.withColumn("held_out", F.lit(False))).collect()
     assert {r["doc_id"]: r["n_tokens"] for r in rows}[0] == 1 and len(rows) == len(TEXTS) + 1
     assert class_model.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_rare_words_of_one_ending_get_classes_of_their_own(spark):
+    """Made-up words of two kinds take turns; all end alike and most are too rare to start alone."""
+    chance = random.Random(7)
+    rows = [(i, " ".join(f"{'pq'[j % 2]}{chance.randrange(1500)}end" for j in range(100)), i % 10 == 0)
+            for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    gain = class_model.score_texts(texts, classes=8).filter("held_out").agg(
+        F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.25  # knowing the kind of the next word is worth log10(2), or 0.30
