@@ -278,6 +278,12 @@ def test_language_from_text_and_other_evidence(invented, docs, none):
     assert judge(none).count() == 0
 
 
+def test_rare_languages_are_learnt(invented):
+    rare = invented.filter("doc_id in (1, 3)").withColumn("lang", F.lit("rare"))
+    assert language.train(invented.unionByName(rare), sample_rows=5)["languages"] == ["de", "en", "rare", "und"]
+    assert language.language_sample(invented, 5).groupBy("label").count().filter("count = 5").count() == 2
+
+
 def test_class_model_beats_the_unigram_base(invented, docs, none):
     marked = invented.withColumn("held_out", F.col("doc_id") % 10 == 0)
     total = class_model.score_texts(marked).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()

@@ -18,18 +18,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnsift.llm.ngrams import LETTERS, labelled_sample, ngram_buckets, text_bytes
+from vulnsift.llm.ngrams import LETTERS, ngram_buckets, text_bytes
 from vulnsift.llm.storage import read_documents, stored
 
 SIZES = range(3, 4)
 BITS = 15
 UNKNOWN = "und"
-#: Documents with a known language that the text model is fitted on.
+#: Documents of each declared language that the text model is fitted on.
 SAMPLE_ROWS = 10_000
+TRAIN_TASKS = 32
 #: Pages that the shares of the next wider group count for.
 PRIOR_WEIGHT = 5.0
 #: N-grams overlap, so each adds less than one of its own would.
@@ -38,6 +39,22 @@ TEXT_WEIGHT = 1 / 3
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
 
 
+def language_sample(docs: DataFrame, n_rows: int) -> DataFrame:
+    """``text`` and ``label`` of up to ``n_rows`` documents of each declared language, by a hash.
+
+    Every language is in it, however rare. Its count tells which hashes are low enough, so no more
+    than about twice the rows that are needed move.
+    """
+    rows = docs.filter("lang is not null").select(
+        "text", F.col("lang").alias("label"), F.xxhash64("doc_id", "text").alias("hash"))
+    sizes = rows.groupBy("label").agg(F.count("*").alias("size"))
+    low = (F.col("hash") / 2.0 ** 64 + 0.5) * F.col("size") < 2 * n_rows + 50
+    order = Window.partitionBy("label").orderBy("hash")
+    return (rows.join(F.broadcast(sizes), "label").filter(low)
+            .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= n_rows)
+            .select("text", "label"))
+
+
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
     """Log likelihood of each n-gram bucket per language, from ``docs`` (doc_id, text, lang)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +69,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
                                    "bucket": pa.array(bucket.astype(np.int32)),
                                    "n": pa.array(n[bucket].astype(np.int64))})
 
-    sample = labelled_sample(docs, docs, "lang", sample_rows)
+    sample = language_sample(docs, sample_rows).repartition(TRAIN_TASKS)  # a language's rows come from one task
     rows = (sample.mapInArrow(count, "label STRING, bucket INT, n BIGINT")
             .groupBy("label", "bucket").agg(F.sum("n").alias("n"))
             .groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).collect())
