@@ -145,6 +145,15 @@ def test_near_copies_of_odd_texts(docs, none):
     assert near_copies.drop_near_copies(none).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    """Made-up rows with repeated and missing ids."""
+    rows = [(1, "one two three"), (2, "One two  three"), (2, "a text of its own"), (None, "one TWO three"),
+            (None, "without any id"), (None, "Without any id")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].lower() for r in kept) == ["a text of its own", "one two three", "without any id"]
+    assert {r["doc_id"] for r in kept} == {1, 2, None}
+
+
 def test_packing_is_gapless_and_close_to_the_bound(docs, none, encode):
     rows = packing.pack_documents(docs, tokenizer.default_tokenizer(), capacity=64).collect()
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}

@@ -212,12 +212,18 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with the smallest doc_id of each group of near copies, columns unchanged.
+    """One row of ``docs`` for each group of near copies, columns unchanged.
 
-    ``doc_id`` has to be unique; rows without one are kept.
+    The smallest doc_id stays, and a row without one only where no row of the group has any. Rows
+    are told apart by a key of their own, so a doc_id may repeat.
     """
-    dropped = find_near_copies(docs, shingle_words, distance).filter("doc_id <> component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "rows")
+    groups = find_near_copies(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, distance)
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").join(
+        rows.select("key", "row.doc_id"), "key")
+    kept = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    return rows.join(kept.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def corpus_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
