@@ -15,12 +15,14 @@ import pyarrow.compute as pc
 
 #: White space before a space: there the tokenizer looks past the cut, so such texts go whole.
 SPACE_RUN = r"[\t-\r\x1c-\x20\x{85}\p{Z}] "
+#: Longer pieces, such as texts that go whole, hardly ever repeat and are not remembered.
+REMEMBERED_CHARS = 64
 #: Pieces encoded in one call; the encoder needs far more memory than its result.
 ENCODED_AT_ONCE = 20_000
 
 
 class PieceMemory:
-    """Token ids of pieces seen so far, up to ``limit`` pieces; later ones are encoded again."""
+    """Token ids of short pieces seen so far, up to ``limit``; all others are encoded again."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  limit: int = 700_000):
@@ -35,6 +37,8 @@ class PieceMemory:
         at = np.fromiter((get(p, -1) for p in pieces), np.int64, len(pieces))
         unseen = np.flatnonzero(at < 0)
         if len(unseen):
+            long = np.fromiter((len(pieces[i]) > REMEMBERED_CHARS for i in unseen), bool, len(unseen))
+            unseen, kept = unseen[np.argsort(long, kind="stable")], len(unseen) - int(long.sum())
             new = [pieces[i] for i in unseen]
             coded = [self.encode(new[i:i + ENCODED_AT_ONCE]) for i in range(0, len(new), ENCODED_AT_ONCE)]
             ids, lengths = map(np.concatenate, zip(*coded))
@@ -45,8 +49,8 @@ class PieceMemory:
             self.ids[end:end + len(ids)] = ids
             self.ends[known + 1:known + 1 + len(new)] = end + np.cumsum(lengths)
             at[unseen] = np.arange(known, known + len(new))
-            if known + len(new) <= self.limit:
-                self.places.update(zip(new, range(known, known + len(new))))
+            if known + kept <= self.limit:
+                self.places.update(zip(new[:kept], range(known, known + kept)))
         return self.ends[at], self.ends[at + 1] - self.ends[at]
 
 

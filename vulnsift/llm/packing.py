@@ -22,10 +22,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vulnsift.llm.chunks import slices
 from vulnsift.llm.storage import read_documents, stored
 from vulnsift.llm.tokenizer import default_tokenizer, share_tokenizer, token_ids
 
 CAPACITY = 1024
+#: Bytes of text whose ids a worker holds at a time.
+TEXT_AT_ONCE = 2 << 20
 PIECES = ("doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, "
           "task INT, nth BIGINT")
 PLACED = ("doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, "
@@ -118,7 +121,7 @@ def plan_packing(counts: np.ndarray, capacity: int) -> np.ndarray:
 def _cutter(shared: Broadcast, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, TEXT_AT_ONCE)):
             ids, ends = token_ids(shared, batch["text"])
             ids = np.insert(ids, ends[1:], end_id).astype("<u4")
             stops = ends[1:] + np.arange(1, batch.num_rows + 1)
