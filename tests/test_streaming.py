@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from vulnsift.plans import requests as batch
+from vulnsift.plans.scanning import current_file_versions
 from vulnsift.sources.tables import SCHEMAS, read_table
 from vulnsift.streaming import requests as streams
 from vulnsift.streaming.sinks import read_committed
+from vulnsift.streaming.staging import stream_staged_file_ingest
 
 
 def _landing(spark, base, folder, n_parts):
@@ -60,3 +62,23 @@ def test_snippet_stream_equals_batch(spark, sf0001, scratch):
     expect = batch.scan_snippet_requests(spark, sf0001)
     norm = lambda df: sorted((r[0], r[1], r[2], r[3], r[4], str(r[5])) for r in df.collect())
     assert norm(got) == norm(expect)
+
+
+def test_a_request_counts_once_however_late(spark, scratch):
+    """Made-up requests: one comes days late, and then again after the stream was stopped."""
+    minute = "2026-03-{:02d} 10:00:30"
+    batches = [[(1, 20), (2, 20)], [(3, 1), (1, 20)], [(3, 1), (4, 1), (2, 20)], [(3, 1)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([(n, "/api/scan/code", "{}", None, minute.format(day)) for n, day in rows],
+                                   "request_id bigint, endpoint string, body string, client_sent_at timestamp, at string")
+        df.withColumn("received_at", F.to_timestamp("at")).drop("at").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema(SCHEMAS["scan_requests"]).parquet(f"{scratch}/in")
+        table = streams.run_request_volume(spark, source, f"{scratch}/out")
+    got = streams._latest_by_key(read_committed(spark, table, streams.VOLUME_SCHEMA), ["endpoint", "minute"])
+    assert sorted((r["minute"].day, r["n_requests"], r["n_rejected"]) for r in got.collect()) == [(1, 2, 2), (20, 2, 2)]
+
+
+def test_staging_stream_equals_the_batch_table(spark, sf0001, scratch):
+    got = stream_staged_file_ingest(spark, sf0001, f"{scratch}/out")
+    expect = current_file_versions(spark, sf0001, f"{scratch}/table").select(got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expect.collect()))

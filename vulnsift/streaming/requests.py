@@ -12,10 +12,6 @@ from vulnsift.plans import training
 from vulnsift.sources.tables import read_table, stream_table
 from vulnsift.streaming.sinks import append_batch, read_committed
 
-# How long after the newest arrival a minute can still gain requests. Validation and scanning
-# have no such limit: they answer a first delivery however late it comes.
-DEDUP_DELAY = "1 hour"
-
 VALIDATED_SCHEMA = ("request_id BIGINT, endpoint STRING, status STRING, reject_reason STRING, "
                     "code STRING, url STRING")
 ANSWER_SCHEMA = ("request_id BIGINT, status STRING, reject_reason STRING, target STRING, "
@@ -24,19 +20,28 @@ ANSWER_SCHEMA = ("request_id BIGINT, status STRING, reject_reason STRING, target
 VOLUME_SCHEMA = "endpoint STRING, minute TIMESTAMP, n_requests BIGINT, n_rejected BIGINT"
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop redelivered requests, keeping state only within the watermark."""
-    return (stream.withWatermark("received_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+#: Keeps the state of streams on disk, since it holds the id of every request so far.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop redelivered requests, whenever they come: ids stay in the stream's state for good."""
+    return stream.dropDuplicates(["request_id"])
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    q = writer.start()
-    if trigger_once:
-        q.awaitTermination()
-    return q
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    """Work through all that has arrived; a stream keeps the state store that it began with."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    query.awaitTermination()
 
 
 def _latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,28 +51,19 @@ def _latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def _unanswered(batch: DataFrame, batch_id: int, *tables: str) -> DataFrame:
-    """Requests of a micro-batch that no earlier batch has written to ``tables``."""
-    fresh = batch.dropDuplicates(["request_id"])
-    for table in tables:
-        before = read_committed(batch.sparkSession, table, "request_id BIGINT")
-        fresh = fresh.join(before.filter(F.col("_batch_id") < batch_id), "request_id", "left_anti")
-    return fresh.select(batch.columns)
-
-
 def run_request_validation(spark: SparkSession, source: DataFrame, out_dir: str) -> tuple[str, str]:
     """Validate the request stream: accepted rows to the scan queue, rejects to quarantine."""
     queue, quarantine = f"{out_dir}/scan_queue", f"{out_dir}/quarantine"
-    validated = batch_requests.validate(batch_requests.parse(source)).select(
+    validated = batch_requests.validate(batch_requests.parse(first_deliveries(source))).select(
         "request_id", "endpoint", "status", "reject_reason", "code", "url")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unanswered(batch, batch_id, queue, quarantine).persist()
-        append_batch(fresh.filter(F.col("status") == "accepted"), queue, batch_id)
-        append_batch(fresh.filter(F.col("status") == "rejected"), quarantine, batch_id)
-        fresh.unpersist()
+        batch.persist()
+        append_batch(batch.filter(F.col("status") == "accepted"), queue, batch_id)
+        append_batch(batch.filter(F.col("status") == "rejected"), quarantine, batch_id)
+        batch.unpersist()
 
-    _run(validated.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
+    _run(spark, validated.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return queue, quarantine
 
 
@@ -85,14 +81,14 @@ def run_snippet_scans(spark: SparkSession, source: DataFrame, model_path: str, c
     """Answer pasted-code requests continuously; answers are appended to ``answers``."""
     model = forest.load_model(model_path)
     answers_dir = f"{out_dir}/answers"
-    code = batch_requests.code_requests(source)
+    code = first_deliveries(batch_requests.code_requests(source))
     answered = batch_requests.answer_snippets(
         batch_requests.validate(batch_requests.parse(code)), model, classes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_unanswered(batch, batch_id, answers_dir), answers_dir, batch_id)
+        append_batch(batch, answers_dir, batch_id)
 
-    _run(answered.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
+    _run(spark, answered.writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return answers_dir
 
 
@@ -107,11 +103,11 @@ def stream_snippet_scans(spark: SparkSession, base_dir: str, out_dir: str | None
 def run_request_volume(spark: SparkSession, source: DataFrame, out_dir: str) -> str:
     """Requests and rejections per endpoint and arrival minute, updated every micro-batch.
 
-    Each batch appends the minutes it changed; a minute's newest row is its count so far,
-    and minutes behind the watermark no longer change.
+    Each batch appends the minutes it changed, however long ago they were; a minute's newest row
+    is its count so far.
     """
     table = f"{out_dir}/volume"
-    v = batch_requests.validate(batch_requests.parse(deduplicated(source)))
+    v = batch_requests.validate(batch_requests.parse(first_deliveries(source)))
     counts = (v.groupBy("endpoint", F.window("received_at", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_requests"),
                    F.count_if(F.col("status") == "rejected").alias("n_rejected"))
@@ -120,7 +116,7 @@ def run_request_volume(spark: SparkSession, source: DataFrame, out_dir: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, table, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/_checkpoint")
     return table
 
 
