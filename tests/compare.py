@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["source_files", "scan_targets", "repo_archives", "scan_requests", "labeled_samples",
-          "scan_results", "code_templates", "vuln_classes"]
+          "scan_results", "code_templates", "vuln_classes", "request_clients", "archive_responses"]
 
 
 def _norm(v):

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_rows, mismatch
-from vulnsift.plans import requests, results, scanning, training
+from vulnsift.plans import monitoring, requests, results, scanning, training
 
 CASES = {
     "scan_summary": (results.scan_summary, results.SCAN_SUMMARY_SQL),
@@ -32,6 +32,10 @@ CASES = {
     "request_outcomes_daily": (requests.request_outcomes_daily, requests.REQUEST_OUTCOMES_DAILY_SQL),
     "repo_coordinates": (requests.repo_coordinates, requests.REPO_COORDINATES_SQL),
     "canonical_repo_submissions": (requests.canonical_repo_submissions, requests.CANONICAL_REPO_SUBMISSIONS_SQL),
+    "submission_turnaround": (monitoring.submission_turnaround, monitoring.SUBMISSION_TURNAROUND_SQL),
+    "client_request_report": (monitoring.client_request_report, monitoring.CLIENT_REQUEST_REPORT_SQL),
+    "vulnerability_exposure_periods": (monitoring.vulnerability_exposure_periods,
+                                       monitoring.VULNERABILITY_EXPOSURE_PERIODS_SQL),
     "read_labeled_corpus": (training.read_labeled_corpus, training.READ_LABELED_CORPUS_SQL),
     "class_distribution": (training.class_distribution, training.CLASS_DISTRIBUTION_SQL),
 }

@@ -116,7 +116,7 @@ _PARSED_SQL = """
     FROM (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_object FROM (
           SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS j
           FROM (SELECT DISTINCT ON (request_id) * FROM scan_requests)))"""
-_VALIDATED_SQL = f"""
+VALIDATED_SQL = f"""
     SELECT *, CASE WHEN reject_reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status FROM (
       SELECT *, CASE WHEN NOT is_object THEN 'invalid_body'
                      WHEN endpoint = '/api/scan/code' AND code = '' THEN 'no_code'
@@ -127,11 +127,11 @@ _VALIDATED_SQL = f"""
 PARSE_REQUESTS_SQL = f"""
 SELECT request_id, endpoint, code, url, received_at::TIMESTAMP AS received_at FROM ({_PARSED_SQL})"""
 
-VALIDATE_REQUESTS_SQL = f"SELECT request_id, endpoint, status, reject_reason FROM ({_VALIDATED_SQL})"
+VALIDATE_REQUESTS_SQL = f"SELECT request_id, endpoint, status, reject_reason FROM ({VALIDATED_SQL})"
 
 REQUEST_OUTCOMES_DAILY_SQL = f"""
 SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, endpoint, status, reject_reason, count(*)::BIGINT AS n
-FROM ({_VALIDATED_SQL}) GROUP BY ALL"""
+FROM ({VALIDATED_SQL}) GROUP BY ALL"""
 
 _COORD_SQL = """
     SELECT *, CASE WHEN NOT coalesce(starts_with(repo_url, 'https://github.com/'), false) THEN 'rejected'

@@ -26,6 +26,9 @@ SCHEMAS = {
         "result_id BIGINT, target STRING, files_scanned BIGINT, "
         "vulnerabilities ARRAY<STRUCT<file: STRING, vulnerability: STRING, "
         "confidence: DOUBLE>>, scanned_at TIMESTAMP, model_version STRING"),
+    "archive_responses": (
+        "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, http_status INT, body BINARY"),
+    "request_clients": "request_id BIGINT, account STRING",
     "code_templates": "category_name STRING, template_idx INT, template STRING",
     "vuln_classes": (
         "label INT, category_name STRING, verdict STRING, report_name STRING, "
