@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnsift.functions import requests, rules, text
+from vulnsift.plans import requests as batch_requests
 from vulnsift.plans import scanning
 from vulnsift.sources import archives, corpus
 from vulnsift.streaming import sinks
@@ -20,13 +21,24 @@ def test_no_confidence_has_no_band(spark):
 def test_a_body_is_exactly_one_json_object(spark):
     bodies = {'{"code": "x"}': True, ' {"code": "x"} ': True, '{"code": "x"} junk': False,
               '{"code": "x"}] [': False, "[1]": False, "1": False, "": False, None: False,
-              '{"code": "x"}, 2': False}
+              '{"code": "x"}, 2': False, '{"code": "a", "code": "x"}': True, '{"code": "x"},"end-of-body"': False,
+              '{"code": "x"}] [{}': False, '{"code": "x"},{}] [{}': False, "{'code': 'x'}": False,
+              '{"code": "x", "code": 1, "code": "x", "b": {"c": 1, "c": 2}}': True, '{"code": "x"': False}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     rows = df.select("body", requests.is_json_object("body"), requests.string_field("body", "code")).collect()
     assert {r[0]: r[1] for r in rows} == bodies
     assert all(r[2] == ("x" if r[1] else "") for r in rows)
 
 
+def test_rejected_requests_can_be_read_back(spark, sf0001, scratch):
+    rows = {r["request_id"]: r["reject_reason"] for r in
+            batch_requests.validate_requests(spark, sf0001, f"{scratch}/q").collect() if r["status"] == "rejected"}
+    kept = spark.read.parquet(f"{scratch}/q")
+    assert rows and {r["request_id"]: r["reject_reason"] for r in kept.collect()} == rows
+    sent = batch_requests.unique_requests(spark, sf0001).select(kept.columns[:-1])
+    assert kept.drop("reject_reason").exceptAll(sent).count() == 0
+
+
 def test_labels_come_with_every_known_folder(spark):
     rows = [(1, "xss", "a.py", "x = 1"), (2, "safe", "b.py", "# note")]
     df = spark.createDataFrame(rows, "sample_id long, category_name string, file_name string, code string")

@@ -1,9 +1,10 @@
 """Scanning jobs: invariants of results, reports and incremental scans."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from vulnsift.catalog import SAFE_VERDICT, UNSCANNABLE
-from vulnsift.plans import scanning
+from vulnsift.plans import scanning, training
 
 
 def test_scan_results_agree_with_file_scores(spark, sf001):
@@ -40,3 +41,32 @@ def test_current_files_upsert_is_idempotent(spark, sf0001, scratch):
     second = scanning.current_file_versions(spark, sf0001, table_dir=f"{scratch}/cur")
     b = sorted((r["repo_url"], r["abs_path"], r["file_id"], r["n_versions"]) for r in second.collect())
     assert a == b
+
+
+def test_models_compared_with_each_other_and_themselves(spark, sf0001, scratch):
+    a, b = training.saved_model_path(spark, sf0001), training.whole_corpus_model_path(spark, sf0001)
+
+    def compared(current, candidate):
+        return {r["file_id"]: tuple(r)[2:] for r in scanning.compare_model_verdicts(spark, sf0001, current, candidate).collect()}
+
+    forth, back, same = compared(a, b), compared(b, a), compared(a, a)
+    assert back == {i: (status, v2, c2, v1, c1, changed) for i, (status, v1, c1, v2, c2, changed) in forth.items()}
+    assert all(r[1:3] == r[3:5] and not r[5] for r in same.values())
+    scored = {r["file_id"]: (r["status"], r["verdict"], r["confidence"]) for r in scanning.score_code(spark, sf0001, a).collect()}
+    assert {i: r[:3] for i, r in forth.items()} == scored
+    with pytest.raises(FileNotFoundError):
+        scanning.compare_model_verdicts(spark, sf0001, a, scratch)
+
+
+def test_changes_of_a_file_alternate(spark, sf001):
+    paths = {}
+    for r in scanning.score_file_changes(spark, sf001).orderBy("staged_at", "file_id").collect():
+        paths.setdefault((r["repo_url"], r["abs_path"]), []).append(r)
+    current = {r["file_id"]: (r["verdict"], r["confidence"]) for r in scanning.score_code(spark, sf001).collect()}
+    for versions in paths.values():
+        turns = [r["change"] for r in versions if r["change"] in ("introduced", "fixed")]
+        assert turns == ["introduced", "fixed"] * (len(turns) // 2) + ["introduced"] * (len(turns) % 2)
+        assert [r["previous_file_id"] for r in versions] == [None] + [r["file_id"] for r in versions[:-1]]
+        for r in versions:
+            assert current.get(r["file_id"], (r["verdict"], r["confidence"])) == (r["verdict"], r["confidence"])
+    assert max(map(len, paths.values())) > 1

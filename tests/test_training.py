@@ -99,3 +99,31 @@ def test_dataset_csv_round_trip_keeps_values(spark, scratch):
     path = corpus.write_dataset_csv(df, f"{scratch}/csv")
     back = sorted(tuple(r) for r in corpus.read_dataset_csv(spark, path).collect())
     assert back == sorted(odd)
+
+
+def test_copies_share_a_fold_and_no_fold_is_empty(spark):
+    rows = [(i, f"f{i % 3}(x{i})") for i in range(300)] + [(1000 + i, f"rare {chr(97 + i)}") for i in range(4)]
+    df = spark.createDataFrame(rows, "sample_id long, code_snippet string")
+    group = F.regexp_replace("code_snippet", "[0-9]", "")
+    folds = {r["sample_id"]: r["fold"] for r in split.balanced_folds(df, group, 5).collect()}
+    again = {r["sample_id"]: r["fold"] for r in split.balanced_folds(df.repartition(7), group, 5).collect()}
+    assert folds == again and set(folds.values()) == set(range(5)) and len(folds) == len(rows)
+    assert len({folds[i] for i in range(300)}) == 1  # digits apart, all of these are one text
+    with pytest.raises(ValueError):
+        split.balanced_folds(df.filter("sample_id < 1003"), group, 5)
+
+
+def test_cross_validation(spark, sf0001, scratch):
+    rows = training.cross_validated_predictions(spark, sf0001, k=3, output_dir=f"{scratch}/accuracy").collect()
+    code = {r["sample_id"]: r["code_snippet"] for r in training.usable_rows(spark, sf0001).collect()}
+    assert {r["sample_id"] for r in rows} == set(code) and {r["fold"] for r in rows} == {0, 1, 2}
+    same = {}
+    for r in rows:
+        assert r["prediction"] in {x["label"] for x in rows if x["fold"] != r["fold"]} and 0 < r["confidence"] <= 1
+        found = r["prediction"], r["confidence"], r["fold"]
+        assert same.setdefault(code[r["sample_id"]], found) == found
+    accuracy = {r["fold"]: (r["n"], r["accuracy"]) for r in spark.read.json(f"{scratch}/accuracy").collect()}
+    assert set(accuracy) == {None, 0, 1, 2}
+    for fold, (n, share) in accuracy.items():
+        right = [r["prediction"] == r["label"] for r in rows if fold is None or r["fold"] == fold]
+        assert (n, round(share, 9)) == (len(right), round(sum(right) / len(right), 9))

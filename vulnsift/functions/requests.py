@@ -1,4 +1,4 @@
-"""Parsing and validating API request bodies with Spark's VARIANT JSON functions."""
+"""Parsing and validating API request bodies with Spark's JSON functions."""
 
 from __future__ import annotations
 
@@ -8,28 +8,24 @@ from pyspark.sql import functions as F
 from vulnsift.catalog import CODE_ENDPOINT, GITHUB_PREFIX, REPO_ENDPOINT
 
 
-# Follows the body in a JSON array, which shows text after the body's end.
-_END = "end-of-body"
-
-
-def _parsed(body: str) -> Column:
-    """The body as JSON, or null when it is not exactly one JSON value."""
-    both = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]')))
-    complete = F.coalesce(F.try_variant_get(both, "$[1]", "string") == _END, F.lit(False))
-    return F.when(complete, F.variant_get(both, "$[0]", "variant"))
-
-
 def is_json_object(body: str = "body") -> Column:
-    """True when the body parses as JSON and its top level is an object."""
-    return F.coalesce(F.schema_of_variant(_parsed(body)).startswith("OBJECT"), F.lit(False))
+    """True when the body is exactly one JSON value, an object; its keys may repeat.
+
+    An array around the body has one element more when one follows the body. Where the body itself
+    ends the array, what follows makes no difference.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_wrong"}
+    well_formed = F.from_json(F.col(body), "code STRING, _wrong STRING", strict)["_wrong"].isNull()
+    return F.coalesce(F.col(body).rlike(r"^[ \t\n\r]*\{") & well_formed & (alone == 1) & (followed == 2), F.lit(False))
 
 
 def string_field(body: str, key: str) -> Column:
-    """Value of ``key`` when it is a JSON string (escapes decoded), else ''."""
-    value = F.variant_get(_parsed(body), f"$.{key}", "variant")
-    is_string = F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
-    return F.when(is_json_object(body) & is_string,
-                  F.variant_get(_parsed(body), f"$.{key}", "string")).otherwise(F.lit(""))
+    """Value of ``key`` when it is a JSON string (escapes decoded), else ''; of repeated keys the last counts."""
+    value = F.from_json(F.col(body), f"`{key}` VARIANT")[key]
+    text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(is_json_object(body), F.coalesce(text, F.lit(""))).otherwise(F.lit(""))
 
 
 def reject_reason(endpoint: str = "endpoint", body: str = "body", code: str = "code",

@@ -77,8 +77,9 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
     """Load a saved scanner model; a folder without one is an error, never an empty model."""
-    if not fs.exists(SparkSession.active(), f"{path}/metadata"):
+    spark = spark or SparkSession.active()
+    if not fs.exists(spark, f"{path}/metadata"):
         raise FileNotFoundError(f"no saved scanner model at {path}")
-    return PipelineModel.load(path)
+    return PipelineModel.read().session(spark).load(path)

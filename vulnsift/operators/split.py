@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Hash buckets used to spread the per-label ranking over many tasks.
@@ -63,3 +63,30 @@ def stratified_split(df: DataFrame, seed: int = 42, test_size: float = 0.2,
     out = ranked.withColumn(
         "split", F.when(F.col("_rank") <= F.col("_test_quota"), "test").otherwise("train"))
     return out.drop("_h", "_bucket", "_offset", "_test_quota", "_rank")
+
+
+#: Groups that are dealt out by size; the many small ones after them go by hash.
+LARGE_GROUPS = 1000
+
+
+def balanced_folds(df: DataFrame, group: Column, k: int, seed: int = 42) -> DataFrame:
+    """Add ``fold`` (0 to k - 1) so that rows of one ``group`` share a fold and folds are about equal.
+
+    The largest groups go one by one to the fold with the fewest rows, so no fold stays empty.
+    All others are small and spread by a hash. Only group sizes of the first kind reach the
+    driver. Fewer than ``k`` groups are an error.
+    """
+    keyed = df.withColumn("_group", F.md5(F.concat(F.lit(f"{seed}:"), group)))
+    largest = (keyed.groupBy("_group").agg(F.count("*").alias("n"))
+               .orderBy(F.desc("n"), "_group").limit(max(LARGE_GROUPS, k)).collect())
+    if len(largest) < k:
+        raise ValueError(f"{len(largest)} groups of copies can't fill {k} folds")
+    sizes, folds = [0] * k, []
+    for row in largest:
+        fold = sizes.index(min(sizes))
+        sizes[fold] += row["n"]
+        folds.append((row["_group"], fold))
+    dealt = df.sparkSession.createDataFrame(folds, "_group string, _fold int")
+    rest = F.pmod(F.xxhash64("_group"), F.lit(k)).cast("int")
+    return (keyed.join(F.broadcast(dealt), "_group", "left")
+            .withColumn("fold", F.coalesce("_fold", rest)).drop("_group", "_fold"))

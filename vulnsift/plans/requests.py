@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnsift import workspace
 from vulnsift.catalog import CODE_ENDPOINT, FINDING_TYPE, PASTED_FILE, PASTED_TARGET, SAFE_VERDICT
 from vulnsift.functions import requests as req
 from vulnsift.functions import rules
@@ -38,9 +39,13 @@ def parse_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "endpoint", "code", "url", "received_at")
 
 
-def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate(parse(unique_requests(spark, base_dir))).select(
-        "request_id", "endpoint", "status", "reject_reason")
+def validate_requests(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Accept or reject every request; rejected ones are also kept whole, with their reason, in a quarantine folder."""
+    validated = validate(parse(unique_requests(spark, base_dir)))
+    target = quarantine_dir or workspace.fresh_path(spark, "quarantine/requests")
+    (validated.filter(F.col("status") == "rejected").select("request_id", "endpoint", "body", "received_at", "reject_reason")
+     .write.mode("errorifexists").parquet(target))
+    return validated.select("request_id", "endpoint", "status", "reject_reason")
 
 
 def request_outcomes_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnsift import workspace
@@ -18,27 +18,29 @@ from vulnsift.sources import keyed_table
 from vulnsift.sources.tables import read_table
 
 
+DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
 # ---- scoring core ------------------------------------------------------------------------
 
-def score_files(files: DataFrame, model: PipelineModel, classes: DataFrame,
-                content_col: str = "content", decode: bool = True) -> DataFrame:
-    """Add ``status``, ``prediction``, ``verdict`` and ``confidence`` to rows of file bytes.
+def prepare_files(files: DataFrame, content_col: str = "content", decode: bool = True) -> DataFrame:
+    """Replace file bytes by ``code_snippet``, the cleaned code; ``readable`` is false without bytes.
 
-    Unreadable files (null content) get status 'error' and no verdict; files that clean to
-    nothing get the unscannable verdict with confidence 0.0 and no prediction; the rest are
-    scored by the model. Every row goes through one narrow stage (decode, clean, vectorise,
-    predict), and the raw bytes are dropped right after decoding. With ``decode`` false the
-    column already holds text and is cleaned as it is.
+    With ``decode`` false the column already holds text and is cleaned as it is.
     """
     readable = F.col(content_col).isNotNull()
     source = text.decode_source(content_col) if decode else F.col(content_col)
-    prepared = (files.withColumn("_readable", readable)
-                .withColumn("code_snippet",
-                            F.when(readable, text.clean_code(source)).otherwise(F.lit("")))
-                .drop(content_col))
+    return (files.withColumn("readable", readable)
+            .withColumn("code_snippet",
+                        F.when(readable, text.clean_code(source)).otherwise(F.lit("")))
+            .drop(content_col))
+
+
+def judge_files(prepared: DataFrame, model: PipelineModel, classes: DataFrame) -> DataFrame:
+    """Add ``status``, ``prediction``, ``verdict`` and ``confidence`` to prepared files."""
     scored = forest.predict(model, prepared).drop("probabilities")
     verdicts = classes.select(F.col("label").alias("prediction"), F.col("verdict").alias("_v"))
-    status = (F.when(~F.col("_readable"), "error")
+    status = (F.when(~F.col("readable"), "error")
               .when(F.col("code_snippet") == "", "unscannable").otherwise("scored"))
     out = (scored.join(verdicts, "prediction", "left").withColumn("status", status))
     return (out.withColumn("prediction", F.when(F.col("status") == "scored", F.col("prediction")))
@@ -48,7 +50,19 @@ def score_files(files: DataFrame, model: PipelineModel, classes: DataFrame,
             .withColumn("confidence",
                         F.when(F.col("status") == "scored", F.col("confidence"))
                         .when(F.col("status") == "unscannable", F.lit(0.0)))
-            .drop("_v", "_readable"))
+            .drop("_v"))
+
+
+def score_files(files: DataFrame, model: PipelineModel, classes: DataFrame,
+                content_col: str = "content", decode: bool = True) -> DataFrame:
+    """Add ``status``, ``prediction``, ``verdict`` and ``confidence`` to rows of file bytes.
+
+    Unreadable files (null content) get status 'error' and no verdict; files that clean to
+    nothing get the unscannable verdict with confidence 0.0 and no prediction; the rest are
+    scored by the model. Every row goes through one narrow stage (decode, clean, vectorise,
+    predict), and the raw bytes are dropped right after decoding.
+    """
+    return judge_files(prepare_files(files, content_col, decode), model, classes).drop("readable")
 
 
 def is_finding(count_unscannable: bool = True) -> F.Column:
@@ -209,11 +223,11 @@ _SCORED_COLUMNS = ["file_id", "repo_url", "abs_path", "file", "staged_at", "stat
                    "verdict", "confidence"]
 
 
-def _score_log(log: DataFrame, model: PipelineModel, classes: DataFrame) -> DataFrame:
+def _score_log(log: DataFrame, model: PipelineModel, classes: DataFrame, *more: str) -> DataFrame:
     files = ops.spread(log, "file_id").select(
-        "file_id", "repo_url", "abs_path", "staged_at", "content",
+        "file_id", "repo_url", "abs_path", "staged_at", "content", *more,
         text.relative_path("abs_path", "root").alias("file"))
-    return score_files(files, model, classes).select(*_SCORED_COLUMNS)
+    return score_files(files, model, classes).select(*_SCORED_COLUMNS, *more)
 
 
 def _scored(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -234,6 +248,52 @@ def score_code(spark: SparkSession, base_dir: str, model_path: str | None = None
                                            "verdict", "confidence")
 
 
+def score_file_changes(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every staged version of a Python file with its verdict, and what it changed.
+
+    ``change`` is 'introduced' where a version is vulnerable and the one before is not, 'fixed' in
+    the opposite case, 'replaced' when one vulnerability follows another, else 'none'. Versions are
+    ordered by staging time, then file_id. All are scored where they are read; only verdicts move.
+    """
+    model, classes = _model_and_classes(spark, base_dir, model_path)
+    log = staged_python(spark, base_dir).filter(F.col("content").isNotNull())
+    scored = _score_log(log, model, classes, "commit_sha").dropDuplicates(["file_id"])
+    order = Window.partitionBy("repo_url", "abs_path").orderBy("staged_at", "file_id")
+    rows = scored.withColumns({"previous_file_id": F.lag("file_id").over(order),
+                               "previous_verdict": F.lag("verdict").over(order)})
+
+    def vulnerable(verdict: str) -> F.Column:
+        return F.coalesce(~F.col(verdict).isin(SAFE_VERDICT, UNSCANNABLE), F.lit(False))
+
+    now, before = vulnerable("verdict"), vulnerable("previous_verdict")
+    change = (F.when(now & ~before, "introduced").when(before & ~now, "fixed")
+              .when(now & (F.col("verdict") != F.col("previous_verdict")), "replaced").otherwise("none"))
+    return rows.select("file_id", "repo_url", "abs_path", "commit_sha", "staged_at", "previous_file_id",
+                       "previous_verdict", "verdict", "confidence", change.alias("change"))
+
+
+def compare_model_verdicts(spark: SparkSession, base_dir: str, current_model: str | None = None,
+                           candidate_model: str | None = None) -> DataFrame:
+    """Score every current Python file with two saved models and mark where their verdicts differ.
+
+    A path without a model is an error. Without paths, the candidate is fitted on all usable
+    samples and the current model on those written before the second quarter of 2026. Files are
+    read and cleaned once for both models.
+    """
+    classes = read_table(spark, base_dir, "vuln_classes")
+    current_path = current_model or training.whole_corpus_model_path(spark, base_dir, DEFAULT_CUTOFF)
+    candidate_path = candidate_model or training.whole_corpus_model_path(spark, base_dir)
+    log = ops.spread(staged_python(spark, base_dir), "file_id")
+    judged = prepare_files(log.select("file_id", "repo_url", "abs_path", "staged_at", "content"))
+    for name, path in (("current", current_path), ("candidate", candidate_path)):
+        judged = judge_files(judged.drop("status"), forest.load_model(path), classes).drop("prediction")
+        judged = judged.withColumnsRenamed({"verdict": f"{name}_verdict", "confidence": f"{name}_confidence"})
+    verdicts = [f"{name}_{what}" for name in ("current", "candidate") for what in ("verdict", "confidence")]
+    changed = ~F.col("current_verdict").eqNullSafe(F.col("candidate_verdict"))
+    rows = judged.select("file_id", "repo_url", "abs_path", "staged_at", "status", *verdicts)
+    return ops.latest_rows(rows).select("file_id", "repo_url", "status", *verdicts, changed.alias("changed"))
+
+
 def _repos(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "source_files").select("repo_url").distinct()
 
@@ -280,9 +340,6 @@ def file_security_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("verdict") != SAFE_VERDICT, F.col("_rec")).alias("recommendation"))
 
 
-DEFAULT_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-
-
 def rescan_changed_files(spark: SparkSession, base_dir: str,
                          cutoff: dt.datetime = DEFAULT_CUTOFF, table_dir: str | None = None) -> DataFrame:
     """Rescore files restaged on or after ``cutoff`` and merge them into the verdict table.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -138,22 +141,37 @@ def model_location(spark: SparkSession, base_dir: str) -> str:
     return workspace.state_path(spark, "models", source, fs.fingerprint(spark, source))
 
 
-def saved_model_path(spark: SparkSession, base_dir: str) -> str:
-    """Path of a complete saved model for ``base_dir``, training and saving one if needed."""
-    root = model_location(spark, base_dir)
+def _kept_model(root: str, rows: Callable[[], DataFrame], spark: SparkSession) -> str:
+    """Path of the complete model below ``root``, fitted on ``rows`` and saved there if there is none."""
     for name in reversed(fs.list_children(spark, root)):
         if fs.exists(spark, f"{root}/{name}/{_READY}"):
             return f"{root}/{name}"
     path = f"{root}/{uuid.uuid4().hex}"
-    model = train_model(spark, base_dir)
-    forest.save_model(model, path)
+    forest.save_model(forest.fit_model(rows()), path)
     fs.touch(spark, f"{path}/{_READY}")
     return path
 
 
-def train_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    train = split_rows(spark, base_dir).filter(F.col("split") == "train")
-    return forest.fit_model(train)
+def saved_model_path(spark: SparkSession, base_dir: str) -> str:
+    """Path of a complete saved model for ``base_dir``, training and saving one if needed."""
+    return _kept_model(model_location(spark, base_dir), lambda: train_rows(spark, base_dir), spark)
+
+
+def whole_corpus_model_path(spark: SparkSession, base_dir: str, written_before: dt.datetime | None = None) -> str:
+    """Like :func:`saved_model_path`, but fitted on all usable samples, or those written before an instant."""
+    def rows() -> DataFrame:
+        usable = usable_rows(spark, base_dir)
+        if written_before is None:
+            return usable
+        written = read_table(spark, base_dir, "labeled_samples").filter(F.col("written_at") < F.lit(written_before))
+        return usable.join(written.select("sample_id"), "sample_id", "left_semi")
+
+    name = "all" if written_before is None else f"before-{written_before.timestamp():.0f}"
+    return _kept_model(f"{model_location(spark, base_dir)}-{name}", rows, spark)
+
+
+def train_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return split_rows(spark, base_dir).filter(F.col("split") == "train")
 
 
 def load_saved_model(spark: SparkSession, base_dir: str) -> PipelineModel:
@@ -224,20 +242,41 @@ def train_and_evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the fitted model, load it in a fresh session and compare predictions row by row."""
-    model = load_saved_model(spark, base_dir)
-    path = workspace.fresh_path(spark, "models")
-    forest.save_model(model, path)
+    """Fit and save the model, load it in a fresh session and compare predictions row by row."""
+    model = forest.fit_model(train_rows(spark, base_dir))
+    path = forest.save_model(model, workspace.fresh_path(spark, "models"))
+    before = forest.predict(model, split_rows(spark, base_dir)).select("sample_id", "prediction", "confidence")
     fresh = spark.newSession()
-    reloaded = forest.load_model(path)
-    rows = split_rows(spark, base_dir)
-    before = forest.predict(model, rows).select("sample_id", "prediction", "confidence")
+    reloaded = forest.load_model(path, fresh)
     after = forest.predict(reloaded, split_rows(fresh, base_dir)).select(
         "sample_id", F.col("prediction").alias("reloaded_prediction"),
         F.col("confidence").alias("reloaded_confidence"))
     return before.join(after, "sample_id")
 
 
+def cross_validated_predictions(spark: SparkSession, base_dir: str, k: int = 5,
+                                output_dir: str | None = None) -> DataFrame:
+    """Predict every usable sample with a model that saw neither it nor a copy of it.
+
+    Samples whose code differs in digits alone are copies and share one of ``k`` folds. A model is
+    fitted for each fold on all others. The accuracy of each fold and of all rows (null fold) is
+    written as JSON to ``output_dir``.
+    """
+    rows = usable_rows(spark, base_dir).select("sample_id", "label", "code_snippet")
+    rows = splitting.balanced_folds(rows, F.regexp_replace("code_snippet", "[0-9]", ""), k).persist()
+    parts = []
+    for fold in range(k):
+        model = forest.fit_model(rows.filter(F.col("fold") != fold))
+        parts.append(forest.predict(model, rows.filter(F.col("fold") == fold)))
+    path = workspace.fresh_path(spark, "cross_validation")
+    reduce(DataFrame.unionByName, parts).select("sample_id", "label", "fold", "prediction", "confidence").write.parquet(path)
+    rows.unpersist()
+    predicted = spark.read.parquet(path)
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+    predicted.rollup("fold").agg(F.count("*").alias("n"), right).write.json(output_dir or f"{path}-accuracy")
+    return predicted
+
+
 # ---- corpus storage ----------------------------------------------------------------------
 
 def read_labeled_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
