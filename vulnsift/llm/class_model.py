@@ -34,8 +34,9 @@ UNITS = FREQUENT_WORDS + ENDINGS + 1
 END = UNITS - 1
 #: Most passes in which all words choose their classes.
 PASSES = 3
-#: Tokens that a task counts at a time.
-STREAM = 1 << 22
+#: Tokens that a task counts at a time, and counts of neighbours that it sums up before passing them on.
+STREAM = 1 << 19
+HELD_CELLS = 1 << 21
 SMOOTHING = 0.1
 #: Strength with which the overall share of a class backs its share after another class.
 BACKING = 20.0
@@ -140,19 +141,37 @@ def count_pairs(texts: DataFrame, group_of: Broadcast, groups: int) -> np.ndarra
     return table.reshape(groups, groups)
 
 
+def _summed(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell once, in order, with its sum."""
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(n[order], starts)
+
+
 def _count_neighbours(class_of: Broadcast, classes: int):
     """For each word the classes after it and (from ``classes`` on) before it, with their counts."""
+    width = 2 * classes
+
+    def rows(cells: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(cells // width, prepend=-1))
+        seen = pa.ListArray.from_arrays(pa.array(np.append(starts, len(cells)).astype(np.int32)),
+                                        pa.array(n * width + cells % width))
+        found = pa.record_batch({"word": pa.array(cells[starts] // width), "seen": seen})
+        yield from (found.slice(i, 1 << 16) for i in range(0, len(starts), 1 << 16))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 * classes
+        held, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for words in _streams(batches):
             found, at = class_of.value[words].astype(np.int64), words.astype(np.int64) * width
             cells, n = np.unique(np.concatenate([at[:-1] + found[1:], at[1:] + classes + found[:-1]]),
                                  return_counts=True)
-            starts = np.flatnonzero(np.diff(cells // width, prepend=-1))
-            seen = pa.ListArray.from_arrays(pa.array(np.append(starts, len(cells)).astype(np.int32)),
-                                            pa.array(n * width + cells % width))
-            rows = pa.record_batch({"word": pa.array(cells[starts] // width), "seen": seen})
-            yield from (rows.slice(i, 1 << 16) for i in range(0, len(starts), 1 << 16))
+            held, sums = _summed(np.concatenate([held, cells]), np.concatenate([sums, n]))
+            if len(held) > HELD_CELLS:
+                yield from rows(held, sums)
+                held, sums = held[:0], sums[:0]
+        if len(held):
+            yield from rows(held, sums)
     return run
 
 
@@ -193,17 +212,35 @@ def best_classes(to: np.ndarray, of: np.ndarray, old: np.ndarray, joint: np.ndar
     return np.where(gain[rows, best] > gain[rows, old] + 1e-6, best, old)
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words and their summed counts of neighbours, from rows of :func:`_count_neighbours` in order of words.
+
+    A frequent word has rows from many tasks. They are added up one after the other.
+    """
+    last, counts = None, np.zeros((1, width))
+    for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+        words, row = np.unique(batch["word"].to_numpy(), return_inverse=True)
+        seen = batch["seen"].flatten().to_numpy()
+        row = np.repeat(row, pc.list_value_length(batch["seen"]).to_numpy())
+        table = np.bincount(row * width + seen % width, seen // width, len(words) * width).reshape(-1, width)
+        if last == words[0]:
+            table[0] += counts[0]
+        elif last is not None:
+            yield np.array([last]), counts
+        yield words[:-1], table[:-1]  # the last word may go on in the next batch
+        last, counts = words[-1], table[-1:]
+    if last is not None:
+        yield np.array([last]), counts
+
+
 def _choose(class_of: Broadcast, joint: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = 2 * len(joint)
-        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
-            words, seen = batch["word"].to_numpy(), batch["seen"].flatten().to_numpy()
-            row = np.repeat(np.arange(len(words)), pc.list_value_length(batch["seen"]).to_numpy())
-            table = np.bincount(row * width + seen % width, seen // width, len(words) * width)
-            to, of = np.split(table.reshape(len(words), width), 2, axis=1)
-            old = class_of.value[words].astype(np.int64)
-            new = best_classes(to, of, old, joint)
-            yield _pack_values(words[new != old], new[new != old])
+        for words, table in _word_counts(batches, 2 * len(joint)):
+            if len(words):
+                to, of = np.split(table, 2, axis=1)
+                old = class_of.value[words].astype(np.int64)
+                new = best_classes(to, of, old, joint)
+                yield _pack_values(words[new != old], new[new != old])
     return run
 
 
@@ -223,7 +260,7 @@ def exchange_all(texts: DataFrame, class_of: np.ndarray, classes: int,
     for _ in range(passes):
         around = (texts.select("words", "n_tokens")
                   .mapInArrow(_count_neighbours(shared, classes), "word BIGINT, seen ARRAY<BIGINT>")
-                  .groupBy("word").agg(F.flatten(F.collect_list("seen")).alias("seen")))
+                  .repartition("word").sortWithinPartitions("word"))
         class_of = _fill(class_of.copy(), around.mapInArrow(_choose(shared, joint), PACKED))
         moved = context.broadcast(class_of)
         after = count_pairs(texts, moved, classes)
