@@ -2,6 +2,9 @@
 
 Toxic texts go first, then texts in no known language, then exact and near copies. What remains is
 packed into sequences of 1024 tokens.
+
+Null texts count as empty in every stage. An empty text is not toxic but in no known language, so it
+goes with the second stage. Of repeated rows one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in any language that the declared ones are written in."""
+    """Keep documents in any language that the declared ones are written in; all, if none is declared."""
     model = language.train(docs)
+    if model["languages"] == [language.UNKNOWN]:
+        return docs
     weighed = language.add_text_evidence(docs, "text", model)
     found = language.fuse_evidence(weighed, model["languages"], weighed["row.lang"], weighed["row.source"])
     return found.filter(found["language"] != language.UNKNOWN).select("row.*")

@@ -36,7 +36,30 @@ PRIOR_WEIGHT = 5.0
 #: N-grams overlap, so each adds less than one of its own would.
 TEXT_WEIGHT = 1 / 3
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|head)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: What begins a part of a page that readers don't see, and what ends it.
+OPENING = re.compile(r"<(!--|(?:script|style|head)\b)?", re.I)
+CLOSING = {"": re.compile(">"), "!--": re.compile("-->")} | {
+    tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "head")}
+
+
+def visible_text(page: str) -> str:
+    """``page`` with a space for each tag, comment, script, style and head, in one pass forward.
+
+    A part that never ends is taken for a plain tag. What has no end once has none further on, so no
+    part of the page is searched again and again.
+    """
+    kept, at, endless = [], 0, set()
+    while opening := OPENING.search(page, at):
+        for kind in dict.fromkeys(((opening[1] or "").lower(), "")):
+            closing = None if kind in endless else CLOSING[kind].search(page, opening.end())
+            if closing:
+                break
+            endless.add(kind)
+        else:
+            break
+        kept.append(page[at:opening.start()])
+        at = closing.end()
+    return html.unescape(" ".join([*kept, page[at:]]))
 
 
 def language_sample(docs: DataFrame, n_rows: int) -> DataFrame:
@@ -56,7 +79,11 @@ def language_sample(docs: DataFrame, n_rows: int) -> DataFrame:
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
-    """Log likelihood of each n-gram bucket per language, from ``docs`` (doc_id, text, lang)."""
+    """Log likelihood of each n-gram bucket per language, from ``docs`` (doc_id, text, lang).
+
+    Rows without a language say nothing, null and empty texts hold no n-gram, and repeated rows
+    count repeatedly. The last language, ``und``, finds all buckets equally likely.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -70,18 +97,14 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
                                    "n": pa.array(n[bucket].astype(np.int64))})
 
     sample = language_sample(docs, sample_rows).repartition(TRAIN_TASKS)  # a language's rows come from one task
-    rows = (sample.mapInArrow(count, "label STRING, bucket INT, n BIGINT")
-            .groupBy("label", "bucket").agg(F.sum("n").alias("n"))
-            .groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).collect())
-    rows.sort(key=lambda r: r["label"])
-    table = np.empty((1 << BITS, len(rows) + 1), np.float32)
-    table[:, -1] = -BITS * np.log(2)
-    for i, row in enumerate(rows):
-        n = np.full(1 << BITS, 0.1)
-        for bucket, seen in row["counts"]:
-            n[bucket] += seen
-        table[:, i] = np.log(n / n.sum())
-    return {"languages": [*(r["label"] for r in rows), UNKNOWN], "table": table}
+    found = (sample.mapInArrow(count, "label STRING, bucket INT, n BIGINT")
+             .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    labels = sorted(pc.unique(found["label"]).to_pylist())
+    place = pc.index_in(found["label"], pa.array(labels, pa.string())).to_numpy()
+    table = np.full((1 << BITS, len(labels) + 1), 0.1, np.float32)
+    table[found["bucket"].to_numpy(), place] += found["n"].to_numpy()
+    table = np.log(table / table.sum(axis=0, dtype=np.float64)).astype(np.float32)
+    return {"languages": [*labels, UNKNOWN], "table": table}
 
 
 def add_text_evidence(rows: DataFrame, text: str, model: dict, markup: bool = False) -> DataFrame:
@@ -97,7 +120,7 @@ def add_text_evidence(rows: DataFrame, text: str, model: dict, markup: bool = Fa
             found = np.zeros((batch.num_rows, table.shape[1]))
             for i, value in enumerate(pc.fill_null(batch["row"].field(text), "")):
                 seen = value.as_py()
-                seen = html.unescape(HIDDEN.sub(" ", seen)) if markup else seen
+                seen = visible_text(seen) if markup else seen
                 data = text_bytes(seen.encode("utf-8", "replace"), LETTERS)
                 for at in range(0, len(data), 1 << 20):
                     found[i] += table[ngram_buckets(data[at:at + (1 << 20) + 2], SIZES, BITS)].sum(
@@ -120,12 +143,11 @@ def fuse_evidence(weighed: DataFrame, languages: list[str], declared: Column, ho
     """Add ``text_language``, ``language`` and its ``probability`` to :func:`add_text_evidence`.
 
     Rows without a declared language or host are judged by the rest of the evidence. A text
-    without letters says nothing, and its row is ``und``. The evidence is stored, so each text is
-    weighed once; so are the tables of hosts and declarations, whose sizes are then known when
-    Spark decides how to join them.
+    without letters says nothing, and its row is ``und``. Repeated rows are evidence for each other.
+    The evidence is stored, so each text is weighed once; so are the tables of hosts and
+    declarations, whose sizes are then known when Spark decides how to join them.
     """
     k = len(languages)
-    zeros = F.array(*[F.lit(0.0)] * k)
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
     rows = stored(weighed.select(
         "row", "likelihoods", F.when(F.element_at("likelihoods", k) < 0, best).alias("best"),
@@ -135,29 +157,32 @@ def fuse_evidence(weighed: DataFrame, languages: list[str], declared: Column, ho
 
     narrow = stored(rows.groupBy("host", "declared").agg(counts.alias("n")), "host_languages")
     added = F.array(*(F.sum(F.col("n")[i]) for i in range(k)))
-    hosts = narrow.groupBy("host").agg(added.alias("n")).select(
-        "host", "n", F.substring_index("host", ".", -2).alias("domain"),
+    hosts = narrow.groupBy("host").agg(added.alias("of_host")).select(
+        "host", "of_host", F.substring_index("host", ".", -2).alias("domain"),
         F.substring_index("host", ".", -1).alias("suffix"))
-    total = hosts.agg(added.alias("of_all")).select(F.coalesce("of_all", zeros).alias("of_all"))
-    suffixes = hosts.groupBy("suffix").agg(added.alias("of_suffix"))
-    domains = hosts.groupBy("domain").agg(added.alias("of_domain"))
-    overall = [n or 0.0 for n in total.first()["of_all"]]
-    even = F.array(*(F.lit((n + 1) / (sum(overall) + k)) for n in overall))
+    overall = hosts.agg(*(F.sum(F.col("of_host")[i]) for i in range(k))).first()
+    overall = F.array(*(F.lit(n or 0.0) for n in overall))
+    of_wider = F.array(*(F.sum(F.col("of_host")[i]) for i in range(k)))
+    suffixes = hosts.groupBy("suffix").agg(of_wider.alias("of_suffix"))
+    domains = hosts.groupBy("domain").agg(of_wider.alias("of_domain"))
     hosts = stored(hosts.join(suffixes, "suffix").join(domains, "domain").select(
-        "host", F.col("n").alias("of_host"),
-        _smoothed(F.col("of_domain"), _smoothed(F.col("of_suffix"), even)).alias("wider")), "hosts")
-
-    said = narrow.groupBy("declared").agg(added.alias("n"))
-    said = stored(said.select("declared", F.when(F.col("declared") != "", F.array(*(
-        (F.col("n")[i] + 0.5) / (overall[i] + 0.5 * k) for i in range(k)))).alias("says")), "declared")
+        "host", "of_host", "of_domain", "of_suffix"), "hosts")
+    said = stored(narrow.groupBy("declared").agg(added.alias("says")), "declared")
 
+    # All counts hold the row itself, which is taken out of each.
     own = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.when(i == F.col("best"), 1.0).otherwise(0.0))
-    others = F.zip_with("of_host", own, lambda n, x: n - x)
-    joined = rows.join(hosts, "host").join(said, "declared").withColumn(
-        "prior", _smoothed(others, F.col("wider")))
+    joined = rows.join(hosts, "host").join(said, "declared").withColumn("own", own)
+    joined = joined.withColumn("overall", overall).withColumns({
+        c: F.zip_with(c, "own", lambda n, x: n - x) for c in ("of_host", "of_domain", "of_suffix", "overall", "says")})
+    prior = F.array(*[F.lit(1 / k)] * k)
+    for group in ("overall", "of_suffix", "of_domain", "of_host"):
+        joined = joined.withColumn("prior", _smoothed(F.col(group), prior))
+        prior = F.col("prior")
+    declares = F.zip_with("says", "overall", lambda n, of_all: F.when(
+        F.col("declared") != "", (n + 0.5) / (of_all + 0.5 * k)).otherwise(1.0))
     logs = F.zip_with(F.zip_with("likelihoods", "prior", lambda x, p: TEXT_WEIGHT * x + F.log(p)),
-                      F.coalesce("says", F.array(*[F.lit(1.0)] * k)), lambda x, s: x + F.log(s))
+                      declares, lambda x, s: x + F.log(s))
     joined = joined.withColumn("logs", logs).withColumn("top", F.array_max("logs"))
     names = F.array(*map(F.lit, languages))
     chance = 1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
@@ -175,7 +200,7 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = train(read_documents(spark, base_dir))
     pages = spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
     weighed = add_text_evidence(pages, "html", model, markup=True)
-    declared = F.regexp_extract("row.html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
+    declared = F.regexp_extract("row.html", r"(?i)<html\b[^<>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1)
     host = F.regexp_extract("row.url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)
     weighed = weighed.select(F.struct("row.page_id", declared.alias("declared"), host.alias("host"))
                              .alias("row"), "likelihoods")
