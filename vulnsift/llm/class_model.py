@@ -36,7 +36,7 @@ END = UNITS - 1
 PASSES = 3
 #: Tokens that a task counts at a time, and counts of neighbours that it sums up before passing them on.
 STREAM = 1 << 19
-HELD_CELLS = 1 << 21
+HELD_CELLS = 1 << 20
 SMOOTHING = 0.1
 #: Strength with which the overall share of a class backs its share after another class.
 BACKING = 20.0
@@ -59,6 +59,15 @@ def _unpack(data: bytes, n: int, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True) if n else b"", kind)
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts`` in a row, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = lists.flatten()
+    real = pc.not_equal(words, "")
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return words.filter(real), np.diff(before[np.asarray(lists.offsets) - lists.offsets[0].as_py()])
+
+
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each word of a batch with its training count, and one for each document."""
     schema = pa.schema([("block", pa.int64()), ("word", pa.string()), ("code", pa.int32()),
@@ -67,14 +76,13 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     parts = (part for batch in batches for part in slices(batch, 16 << 20))
     for number, batch in enumerate(parts):
         block = (TaskContext.get().partitionId() << 24) + number
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch["text"], "")))
-        words = lists.flatten()
-        real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
-        before = np.concatenate([[0], np.cumsum(real)])
-        ends = before[np.asarray(lists.offsets) - lists.offsets[0].as_py()]
-        coded = words.filter(pa.array(real)).dictionary_encode()
-        codes = np.asarray(coded.indices).astype("<u4")
-        sizes = np.diff(ends)
+        found = [_split_words(texts) for texts in slices(batch["text"], 1 << 20)]
+        coded = pa.chunked_array([words for words, _ in found], pa.string()).dictionary_encode().unify_dictionaries()
+        sizes = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
+        del found
+        codes = np.concatenate([np.zeros(0, "<u4"), *(np.asarray(c.indices) for c in coded.chunks)]).astype("<u4")
+        coded = coded.chunk(0) if coded.num_chunks else pa.array([], pa.string()).dictionary_encode()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
         learnt = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), sizes)
         n = np.bincount(codes[learnt], minlength=len(coded.dictionary))
 
