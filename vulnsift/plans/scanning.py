@@ -213,7 +213,7 @@ def unstaged_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- scoring jobs ------------------------------------------------------------------------
 
-def _model_and_classes(spark: SparkSession, base_dir: str, model_path: str | None = None):
+def model_and_classes(spark: SparkSession, base_dir: str, model_path: str | None = None):
     """The model at ``model_path``, which must exist, or the one kept for this training corpus."""
     model = forest.load_model(model_path or training.saved_model_path(spark, base_dir))
     return model, read_table(spark, base_dir, "vuln_classes")
@@ -238,7 +238,7 @@ def _scored(spark: SparkSession, base_dir: str, model_path: str | None = None) -
     file contents never cross the network. Superseded records are scored needlessly, which
     costs far less than shuffling their bytes.
     """
-    model, classes = _model_and_classes(spark, base_dir, model_path)
+    model, classes = model_and_classes(spark, base_dir, model_path)
     log = staged_python(spark, base_dir)
     return ops.latest_rows(_score_log(log, model, classes))
 
@@ -255,7 +255,7 @@ def score_file_changes(spark: SparkSession, base_dir: str, model_path: str | Non
     the opposite case, 'replaced' when one vulnerability follows another, else 'none'. Versions are
     ordered by staging time, then file_id. All are scored where they are read; only verdicts move.
     """
-    model, classes = _model_and_classes(spark, base_dir, model_path)
+    model, classes = model_and_classes(spark, base_dir, model_path)
     log = staged_python(spark, base_dir).filter(F.col("content").isNotNull())
     scored = _score_log(log, model, classes, "commit_sha").dropDuplicates(["file_id"])
     order = Window.partitionBy("repo_url", "abs_path").orderBy("staged_at", "file_id")
@@ -349,7 +349,7 @@ def rescan_changed_files(spark: SparkSession, base_dir: str,
     the current-version check uses narrow columns of the whole log. The merge is keyed by
     (repo_url, abs_path) and keeps the newest staging.
     """
-    model, classes = _model_and_classes(spark, base_dir)
+    model, classes = model_and_classes(spark, base_dir)
     log = staged_python(spark, base_dir)
     winners = ops.current_version_keys(log)
     recent = (log.filter(F.col("staged_at") >= F.lit(cutoff))
