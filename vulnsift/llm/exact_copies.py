@@ -23,6 +23,8 @@ from vulnsift.llm.storage import read_documents, stored
 
 #: Bytes of text that a task holds before it passes on what it has found.
 HELD_BYTES = 64 << 20
+#: What a text takes in a trie besides its bytes.
+NODE_BYTES = 500
 LOWEST = -(1 << 63)
 
 
@@ -89,7 +91,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
+        size += batch.nbytes + NODE_BYTES * batch.num_rows
         if size > HELD_BYTES:
             yield from found()
     if held:
@@ -98,7 +100,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node, largest doc_id, size and digest of every text; rows come by length and hash."""
-    trie, values, last = PatriciaTrie(), [], None
+    trie, values, last, held = PatriciaTrie(), [], None, 0
 
     def finished() -> pa.RecordBatch:
         rows = [(node, keep_id, size, sha, i == 0)
@@ -113,14 +115,15 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [batch[c].to_pylist() for c in ("length", "hash", "text", "doc_id", "copies", "node")]
         for length, content, text, doc_id, copies, node in zip(*columns):
             prefix = length.to_bytes(8) + content.to_bytes(8, signed=True)
-            if prefix != last and len(values) >= 10_000:
+            if prefix != last and held > HELD_BYTES:
                 yield finished()
-                trie, values = PatriciaTrie(), []
+                trie, values, held = PatriciaTrie(), [], 0
             last = prefix
             value = trie.entry(prefix + text)
             if not value:
                 value += [doc_id, 0, hashlib.sha256(text).hexdigest(), []]
                 values.append(value)
+                held += len(text) + NODE_BYTES
             value[1] += copies
             value[3].append(node)
     yield finished()
@@ -141,7 +144,7 @@ def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new.append(not value)
             if not value:
                 value.append(True)
-                size += len(text)
+                size += len(text) + NODE_BYTES
         yield batch.select(["row"]).filter(pa.array(new, pa.bool_()))
 
 

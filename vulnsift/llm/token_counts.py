@@ -45,27 +45,30 @@ class UnigramCounter:
         for piece, score in pieces:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
+        # A split looks back no further than the longest piece; a power of two makes places cheap to find.
+        self.window = 1 << max(len(piece) for piece, _ in pieces).bit_length()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
 
     def count(self, word: str) -> int:
-        """Tokens in the best split of ``word``."""
-        n = len(word)
-        score, tokens = [0.0] * (n + 1), [0] * (n + 1)
-        by_end: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-        for end, match in self.matches.iter(word):  # longest first at each end
-            by_end[end].append(match)
-        for end in range(n):
+        """Tokens in the best split of ``word``, however long, in memory for the longest piece."""
+        mask = self.window - 1
+        score, tokens = [0.0] * self.window, [0] * self.window
+        matches = self.matches.iter(word)  # by end, longest first
+        end_found, found = next(matches, (-1, None))
+        for end, character in enumerate(word):
             best, held, single = -np.inf, 0, False
-            for length, piece_score in by_end[end]:
-                start = end + 1 - length
+            while end_found == end:
+                length, piece_score = found
+                start = end + 1 - length & mask
                 total = piece_score + score[start]
                 if total > best:
                     best, held = total, tokens[start] + 1
                 single |= length == 1
-            if not single and self.unknown + score[end] > best:
-                best, held = self.unknown + score[end], tokens[end] + len(word[end].encode())
-            score[end + 1], tokens[end + 1] = best, held
-        return tokens[n]
+                end_found, found = next(matches, (-1, None))
+            if not single and self.unknown + score[end & mask] > best:
+                best, held = self.unknown + score[end & mask], tokens[end & mask] + len(character.encode())
+            score[end + 1 & mask], tokens[end + 1 & mask] = best, held
+        return tokens[len(word) & mask]
 
     def count_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One number for each word, in the form that the memory of pieces keeps."""
