@@ -45,19 +45,12 @@ def near_duplicate_pairs(files: DataFrame, threshold: float = 0.8, bands: int =
     similar = (candidates.join(sa, "set_a").join(sb, "set_b")
                .select("set_a", "set_b", jac.alias("jaccard"))
                .filter(F.col("jaccard") >= threshold))
-    # Identical sets: every pair within a set group has Jaccard 1.0.
-    same = keyed.select("set_id", "file_id", "repo_url")
-    within = (same.alias("a").join(same.alias("b"), "set_id")
-              .select(F.col("a.file_id").alias("fa"), F.col("a.repo_url").alias("ra"),
-                      F.col("b.file_id").alias("fb"), F.col("b.repo_url").alias("rb"),
-                      F.lit(1.0).alias("jaccard")))
-    members_a = same.select(F.col("set_id").alias("set_a"), F.col("file_id").alias("fa"),
-                            F.col("repo_url").alias("ra"))
-    members_b = same.select(F.col("set_id").alias("set_b"), F.col("file_id").alias("fb"),
-                            F.col("repo_url").alias("rb"))
-    across = (similar.join(members_a, "set_a").join(members_b, "set_b")
-              .select("fa", "ra", "fb", "rb", "jaccard"))
-    pairs = within.unionByName(across).filter(F.col("ra") != F.col("rb"))
-    ordered = pairs.select(F.least("fa", "fb").alias("file_id_a"), F.greatest("fa", "fb").alias("file_id_b"),
-                           "jaccard")
-    return ordered.filter(F.col("file_id_a") < F.col("file_id_b")).dropDuplicates(["file_id_a", "file_id_b"])
+    members = keyed.select("set_id", "file_id", "repo_url").distinct()
+    one = members.select(F.col("set_id").alias("set_a"), F.col("file_id").alias("a"), F.col("repo_url").alias("repo_a"))
+    other = members.select(F.col("set_id").alias("set_b"), F.col("file_id").alias("b"), F.col("repo_url").alias("repo_b"))
+    elsewhere = F.col("repo_a") != F.col("repo_b")
+    # Files of one set are alike; the join itself makes each of their pairs once.
+    within = one.join(other, (F.col("set_a") == F.col("set_b")) & (F.col("a") < F.col("b")) & elsewhere)
+    across = similar.join(one, "set_a").join(other, (similar["set_b"] == other["set_b"]) & elsewhere)
+    return within.select("a", "b", F.lit(1.0).alias("jaccard")).unionByName(across.select("a", "b", "jaccard")).select(
+        F.least("a", "b").alias("file_id_a"), F.greatest("a", "b").alias("file_id_b"), "jaccard")

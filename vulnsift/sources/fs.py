@@ -38,6 +38,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file, or a folder with all it holds. For what the calling job made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs(spark, path)
