@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnsift.llm import exact_copies, language, near_copies, packing, toxicity
-from vulnsift.llm.storage import read_documents, stored
+from vulnsift.llm.storage import passing_tables, read_documents, stored
 from vulnsift.llm.tokenizer import default_tokenizer
 
 
@@ -60,6 +60,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir`` and return their places in sequences."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with passing_tables(spark) as keep_last:
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, sf_dir), name)
+            keep_last()
     return STAGES[-1][1](spark, docs, sf_dir)

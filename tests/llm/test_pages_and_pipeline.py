@@ -1,5 +1,6 @@
 """Language evidence of pages, and the whole way from documents to training sequences."""
 
+import os
 import random
 import re
 import time
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from vulnsift.llm import language
+from vulnsift.llm.storage import passing_tables, stored
 
 
 def test_visible_text_equals_a_pattern():
@@ -58,3 +60,13 @@ def test_pipeline_from_documents_to_sequences(spark, sf0001):
     assert len(set(texts)) == len(texts)
     clean = {t for i, t in docs.items() if i not in toxic and t and len(t) > 200}
     assert len(clean & set(texts)) > 0.8 * len(clean) and len(kept & toxic) < 0.5 * len(toxic)
+
+
+def test_only_the_last_table_of_a_finished_step_stays(spark):
+    before = stored(spark.range(3), "steps")
+    with passing_tables(spark) as keep_last:
+        tables = [stored(spark.range(i), "steps") for i in (4, 5)]
+        keep_last()
+    after = stored(spark.range(6), "steps")
+    assert [t.count() for t in (before, tables[1], after)] == [3, 5, 6]
+    assert not os.path.exists(tables[0].inputFiles()[0].removeprefix("file://"))
