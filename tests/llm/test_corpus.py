@@ -256,6 +256,25 @@ def test_neighbours_beyond_the_edge_of_a_file(spark, scratch, monkeypatch):
     assert got == {q: near_by_brute_force(vectors, q, 5) for q in range(0, 600, 3)}
 
 
+def test_curves_show_most_near_neighbours(spark):
+    chance = np.random.default_rng(5)
+    vectors = np.repeat(chance.standard_normal((5000, 32)), 8, axis=0)
+    vectors += 0.1 * chance.standard_normal(vectors.shape)
+    table = pa.table({"point": np.arange(len(vectors)), "vector": list(vectors),
+                      "asks": np.arange(len(vectors)) % 100 == 0})
+    near = nearest_vectors.near_on_curves(spark.createDataFrame(table), 6).collect()
+    seen = {(r["query"], r["point"]) for r in near}
+    true = {(q, p) for q in range(0, len(vectors), 100) for p in near_by_brute_force(vectors, q, 5)}
+    assert len(true & seen) >= 0.9 * len(true)
+
+
+def test_vectors_of_differing_lengths(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0]), (2, [1.0, 1.0, 0.0]), (3, [0.0, 0.0, 3.0]), (4, [])]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = nearest_vectors.nearest_vectors(df, "id = 0", 5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3]
+
+
 @pytest.fixture(scope="module")
 def invented(spark):
     """Invented words in two languages; toxic texts hold the invented insult 'grozzle'."""

@@ -1,9 +1,15 @@
-"""Nearest vectors by cosine: an exact search in blocks along a Hilbert curve.
+"""Nearest vectors by cosine, found around each query on several shifted Hilbert curves.
 
-A Hilbert curve through a few projected dimensions keeps near vectors near each other, so a block
-of neighbours on the curve fills a narrow cone. A query skips a block whose cone lies further
-away than what it has found already, and is compared with all vectors of the others. Where
-vectors have no near neighbours no block can be skipped, and every query sees the whole table.
+A Hilbert curve through a few projected dimensions keeps near vectors near each other, except
+where it turns away between them. Several curves, each through other directions and shifted by
+another offset, rarely turn away at the same place. On each curve a query is compared with the
+vectors around it, and the nearest from all curves are merged.
+
+An exact check follows, since vectors may have neighbours that no curve shows. A block of vectors
+that follow each other on a curve fills a narrow cone. A query skips a block whose cone lies
+further away than what it has found already, and is compared with all vectors of the others. So
+nothing is missed at any table size. Where vectors have no near neighbours no block can be
+skipped, and every query sees the whole table.
 
 Vectors of one direction are one point, and its smallest ids stand for all of them.
 """
@@ -11,22 +17,24 @@ Vectors of one direction are one point, and its smallest ids stand for all of th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vulnsift.llm.storage import stored
 
-#: Points compared with a query at once.
+CURVES = 3
+#: Points compared with a query at once. On a curve it sees its own block and the two beside it.
 BLOCK = 1024
-#: Points in one file, which one task searches.
-FILE_ROWS = 16_384
-#: Numbers in the queries that executors hold at a time; more queries take more passes.
-QUERY_VALUES = 4 << 20
+#: Points that a task holds while all queries pass by.
+FILE_ROWS = 65_536
+#: Numbers in the queries that a task holds at a time.
+QUERY_VALUES = 1 << 20
 DIMENSIONS = 16
 CELL_BITS = 3
 
@@ -54,79 +62,162 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_keys(vectors: np.ndarray) -> np.ndarray:
-    """Key of each vector on the curve through some random directions."""
-    unit = _unit(vectors)
-    directions = np.random.default_rng(0).standard_normal((unit.shape[1], DIMENSIONS))
+def curve_keys(unit: np.ndarray, curve: int) -> np.ndarray:
+    """Key of each unit vector on a curve, whose number decides its directions and its shift."""
+    chance = np.random.default_rng(curve)
+    directions = chance.standard_normal((unit.shape[1], DIMENSIONS))
     # A projected unit vector has a standard normal spread; six of these widths cover the cells.
-    cells = np.floor((unit @ directions / 6 + 0.5) * (1 << CELL_BITS))
-    return hilbert_keys(np.clip(cells, 0, (1 << CELL_BITS) - 1), CELL_BITS)
+    cells = (unit @ directions / 6 + 0.5) * ((1 << CELL_BITS) - 1) + chance.uniform(0, 1, DIMENSIONS)
+    return hilbert_keys(np.clip(np.floor(cells), 0, (1 << CELL_BITS) - 1), CELL_BITS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
+    return np.asarray(column.flatten(), kind).reshape(len(column), -1)
 
 
-def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield pa.record_batch({**{c: batch[c] for c in batch.schema.names},
-                                   "key": pa.array(curve_keys(_matrix(batch["vector"])))})
+def _add_keys(curves: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                unit = _unit(_matrix(batch["vector"]))
+                for curve in range(curves):
+                    yield pa.record_batch({"curve": pa.array(np.full(len(unit), curve, np.int32)),
+                                           "key": pa.array(curve_keys(unit, curve)),
+                                           **{c: batch[c] for c in batch.schema.names}})
+    return run
+
+
+def _along_curves(points: DataFrame, curves: int, parts: int) -> DataFrame:
+    """``points`` once for each curve, in the order of its keys."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
+    return (points.mapInArrow(_add_keys(curves), f"curve INT, key BIGINT, {columns}")
+            .repartitionByRange(parts, "curve", "key", "point")
+            .sortWithinPartitions("curve", "key", "point").drop("curve", "key"))
 
 
 def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
-def search_blocks(queries: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]],
-                  n_best: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and cosines of the ``n_best`` nearest points of each query, nearest first.
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for at in range(0, batch.num_rows, BLOCK):
+        part = batch.slice(at, BLOCK)
+        yield part["point"].to_numpy(), _unit(_matrix(part["vector"]))
+
 
-    ``blocks`` gives ids and unit vectors. Places that no point fills have a cosine of -2.
+def _cone(unit: np.ndarray) -> tuple[np.ndarray, float]:
+    """Axis of a narrow cone around unit vectors, and the largest angle to it."""
+    centre = unit.mean(axis=0)
+    centre /= np.linalg.norm(centre) or 1
+    return centre, _angle(unit @ centre).max()
+
+
+def search_block(queries: np.ndarray, found: np.ndarray, best: np.ndarray, points: np.ndarray,
+                 unit: np.ndarray, known: np.ndarray | None = None) -> None:
+    """Put those of ``points`` that are nearer than what queries have found in its place.
+
+    ``found`` and ``best`` hold ids and cosines for each query, nearest first; places that no
+    point fills have a cosine of -2. Points in the query's row of ``known`` are passed over.
     """
-    found = np.zeros((len(queries), n_best), np.int64)
-    best = np.full((len(queries), n_best), -2.0)
-    for points, unit in blocks:
-        centre = unit.mean(axis=0)
-        centre /= np.linalg.norm(centre) or 1
-        radius = _angle(unit @ centre).max()
-        # Rounding moves an angle by far less than the margin.
-        reached = np.flatnonzero(_angle(queries @ centre) - radius <= _angle(best[:, -1]) + 1e-6)
-        for at in range(0, len(reached), BLOCK):
-            rows = reached[at:at + BLOCK]
-            cosine = queries[rows] @ unit.T
-            least = best[rows, -1]
-            if len(points) > n_best and least.min() < -1:
-                least = np.maximum(least, np.partition(cosine, -n_best, axis=1)[:, -n_best])
-            row, column = np.nonzero(cosine >= least[:, None])
-            changed = np.unique(row)
-            row = np.concatenate([row, np.repeat(changed, n_best)])
-            score = np.concatenate([cosine[row[:len(column)], column], best[rows[changed]].ravel()])
-            point = np.concatenate([points[column], found[rows[changed]].ravel()])
-            order = np.lexsort((point, -score, row))
-            first = np.searchsorted(row[order], changed)
-            kept = order[first[:, None] + np.arange(n_best)]
-            best[rows[changed]], found[rows[changed]] = score[kept], point[kept]
-    return found, best
-
-
-def _search(queries: Broadcast, n_best: int):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    n_best = best.shape[1]
+    cosine = queries @ unit.T
+    least = best[:, -1]
+    if len(points) > n_best and least.min() < -1:
+        least = np.maximum(least, np.partition(cosine, -n_best, axis=1)[:, -n_best])
+    row, column = np.nonzero(cosine >= least[:, None])
+    if known is not None:
+        new = (points[column][:, None] != known[row]).all(axis=1)
+        row, column = row[new], column[new]
+    changed = np.unique(row)
+    score = np.concatenate([cosine[row, column], best[changed].ravel()])
+    point = np.concatenate([points[column], found[changed].ravel()])
+    row = np.concatenate([row, np.repeat(changed, n_best)])
+    order = np.lexsort((point, -score, row))
+    first = np.searchsorted(row[order], changed)
+    kept = order[first[:, None] + np.arange(n_best)]
+    best[changed], found[changed] = score[kept], point[kept]
+
+
+def _answers(asked: np.ndarray, found: np.ndarray, best: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    row, place = np.nonzero(chosen)
+    return pa.record_batch({"query": pa.array(asked[row]), "point": pa.array(found[row, place]),
+                            "score": pa.array(best[row, place])})
+
+
+def _look_around(n_best: int):
+    """Compares each query with its own block of a curve and the blocks before and after it."""
+    def parts(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                yield part["point"].to_numpy(), _unit(_matrix(part["vector"]))
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+            for i, (points, unit) in enumerate(_blocks(batch)):
+                yield points, unit, asks[i * BLOCK:(i + 1) * BLOCK]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, unit = queries.value
-        found, best = search_blocks(unit, blocks(batches), n_best)
-        row, place = np.nonzero(best > -2)
-        yield pa.record_batch({"query": pa.array(asked[row]), "point": pa.array(found[row, place]),
-                               "score": pa.array(best[row, place])})
+        held = []
+        for part in chain(parts(batches), [None]):
+            held = [*held[-2:], part]
+            if len(held) > 1 and held[-2][2].any():
+                points, unit, asks = held[-2]
+                found = np.zeros((asks.sum(), n_best), np.int64)
+                best = np.full(found.shape, -2.0)
+                around = [p for p in held if p is not None]
+                search_block(unit[asks], found, best, np.concatenate([p[0] for p in around]),
+                             np.concatenate([p[1] for p in around]))
+                yield _answers(points[asks], found, best, best > -2)
+    return run
+
+
+def near_on_curves(points: DataFrame, n_best: int, curves: int = CURVES) -> DataFrame:
+    """What the points (point, vector, asks) that ask find around them on all curves.
+
+    Returns query, point and score, up to ``n_best`` for each query and curve.
+    """
+    parts = -(-points.count() * curves // FILE_ROWS) or 1
+    return (_along_curves(points, curves, parts)
+            .mapInArrow(_look_around(n_best), "query BIGINT, point BIGINT, score DOUBLE")
+            .groupBy("query", "point").agg(F.max("score").alias("score")))
+
+
+def _read_queries(files: list[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    for file in files:
+        system, name = fs.FileSystem.from_uri(file)
+        with system.open_input_file(name) as source:
+            yield from pq.ParquetFile(source).iter_batches(n_rows)
+
+
+def _check(files: list[str], n_rows: int):
+    """Finds points that are nearer to the queries in ``files`` than those they know."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        blocks, size = [], 0
+        for block in chain.from_iterable(map(_blocks, batches)):
+            blocks.append(block)
+            size += len(block[0])
+            if size >= FILE_ROWS:
+                yield blocks
+                blocks, size = [], 0
+        if blocks:
+            yield blocks
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in held(batches):
+            cones = [_cone(unit) for _, unit in blocks]
+            for batch in _read_queries(files, n_rows):
+                queries, known = _unit(_matrix(batch["vector"])), _matrix(batch["found"], np.int64)
+                found, best = known.copy(), _matrix(batch["best"]).copy()
+                for (points, unit), (centre, radius) in zip(blocks, cones):
+                    # Rounding moves an angle by far less than the margin.
+                    near = np.flatnonzero(_angle(queries @ centre) - radius <= _angle(best[:, -1]) + 1e-6)
+                    for at in range(0, len(near), BLOCK):
+                        rows = near[at:at + BLOCK]
+                        ids, scores = found[rows], best[rows]
+                        search_block(queries[rows], ids, scores, points, unit, known[rows])
+                        found[rows], best[rows] = ids, scores
+                new = (found[:, :, None] != known[:, None, :]).all(axis=2)
+                yield _answers(batch["point"].to_numpy(), found, best, new)
     return run
 
 
@@ -134,16 +225,18 @@ def nearest_vectors(vectors: DataFrame, asks: str, k: int) -> DataFrame:
     """The ``k`` nearest other rows for each row of ``vectors`` (id, vector) that ``asks``.
 
     Nearness is the cosine in double precision, ties go to the smaller id. Vectors that are null,
-    zero or hold null or non-finite components take no part, nor do rows without an id. All
-    vectors need the same length.
+    zero or hold null or non-finite components take no part, nor do rows without an id. Shorter
+    vectors count as filled up with zeros. Repeated rows are found as often as they come.
     """
     valid = (F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    kept = vectors.select("id", "vector", F.coalesce(F.expr(asks), F.lit(False)).alias("asks")).filter(valid)
+    length = kept.agg(F.max(F.size("vector"))).first()[0] or 1
     # Division rounds the same quotient alike, so multiples of a vector become equal.
     largest = F.array_max(F.transform("vector", F.abs)).cast("double")
     direction = F.transform("vector", lambda x: x.cast("double") / largest + 0.0)
-    rows = stored(vectors.select("id", "vector").filter(valid).select(
-        "id", direction.alias("vector"), F.coalesce(F.expr(asks), F.lit(False)).alias("asks")), "vectors")
+    filled = F.concat(direction, F.array_repeat(F.lit(0.0), F.lit(length) - F.size("vector")))
+    rows = stored(kept.select("id", filled.alias("vector"), "asks"), "vectors")
     # Of equal vectors the k + 1 smallest ids can be among the answers.
     same = Window.partitionBy("vector").orderBy("id")
     firsts = rows.withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= k + 1)
@@ -152,25 +245,22 @@ def nearest_vectors(vectors: DataFrame, asks: str, k: int) -> DataFrame:
               .join(asked, "vector", "left")
               .select("point", "ids", "vector", F.coalesce("asks", F.lit(False)).alias("asks")))
     points = stored(points, "points")
-    size = points.agg(F.count("*").alias("n"), F.count_if("asks").alias("asked"),
-                      F.max(F.size("vector")).alias("length")).first()
-    narrow = points.select("point", "vector")
-    with_key = T.StructType([*narrow.schema, T.StructField("key", T.LongType())])
-    ordered = stored(narrow.mapInArrow(_add_keys, with_key)
-                     .repartitionByRange(-(-size["n"] // FILE_ROWS) or 1, "key", "point")
-                     .sortWithinPartitions("key", "point").select("point", "vector"), "curve")
-
-    near = vectors.sparkSession.createDataFrame([], "query BIGINT, point BIGINT, score DOUBLE")
-    passes = -(-size["asked"] * (size["length"] or 0) // QUERY_VALUES)
-    for i in range(passes):
-        part = points.filter("asks").filter(F.pmod(F.xxhash64("point"), F.lit(passes)) == i)
-        held = part.select("point", "vector").toArrow().combine_chunks()
-        if held.num_rows:
-            queries = vectors.sparkSession.sparkContext.broadcast(
-                (held["point"].to_numpy(), _unit(_matrix(held["vector"].combine_chunks()))))
-            near = near.unionByName(ordered.mapInArrow(_search(queries, k + 1), near.schema))
+
+    around = stored(near_on_curves(points.select("point", "vector", "asks"), k + 1), "near")
+    ranked = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "point"))), 1, k + 1)
+    known = around.groupBy("query").agg(ranked.alias("near"))
+    # A query with fewer points around it fills the places left with itself, which it knows.
+    places = F.array_repeat(F.struct(F.lit(2.0).alias("far"), F.col("query").alias("point")), k + 1)
+    known = known.withColumn("near", F.slice(F.concat("near", places), 1, k + 1))
+    queries = stored(points.join(known, points["point"] == known["query"]).select(
+        points["point"], "vector", F.col("near.point").alias("found"),
+        F.transform("near.far", lambda far: -far).alias("best")), "queries")
+    ordered = stored(_along_curves(points.select("point", "vector"), 1, -(-points.count() // FILE_ROWS) or 1), "curve")
+    nearer = ordered.mapInArrow(_check(queries.inputFiles(), max(1, QUERY_VALUES // length)), around.schema)
+
     order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
-    best = near.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= k + 1)
+    best = (around.unionByName(nearer).withColumn("nth", F.row_number().over(order))
+            .filter(F.col("nth") <= k + 1))
     answers = best.join(points.select("point", "ids"), "point").select(
         "query", "score", F.explode("ids").alias("vec_id"))
     queries = rows.filter("asks").join(points.select("vector", F.col("point").alias("query")), "vector")
