@@ -1,6 +1,7 @@
 """Approximate statistics within their stated error, and near duplicates against brute force."""
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,22 @@ def test_vocabulary_coverage_counts_known_terms(spark, sf0001):
     got = {r["repo_url"]: (r["n_files"], r["n_terms"], r["n_known_terms"], r["n_blind_files"]) for r in rows}
     assert got == expect
     assert all(r["known_share"] == (r["n_known_terms"] / r["n_terms"] if r["n_terms"] else None) for r in rows)
+
+
+def test_near_duplicates_send_no_sets_through_the_driver(spark):
+    rows = [(i, f"r{i}", [f"a{i} b c", "b c d", "c d e"]) for i in range(4)]
+    files = spark.createDataFrame(rows, "file_id bigint, repo_url string, shingles array<string>")
+    plan = near_duplicate_pairs(files, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_near_duplicates_are_all_found_among_much_common_code(spark):
+    # Made-up sets for the test: all share common triples, and some differ by just as much as is allowed.
+    rng = random.Random(5)
+    sets = [{f"c{i}" for i in range(20)} | {f"{rng.randrange(12)}-{i}" for i in range(rng.randrange(1, 9))} for _ in range(150)]
+    rows = [(i, f"r{i % 7}", sorted(s)) for i, s in enumerate(sets)]
+    files = spark.createDataFrame(rows, "file_id bigint, repo_url string, shingles array<string>")
+    expect = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+              for a, b in itertools.combinations(range(len(sets)), 2) if a % 7 != b % 7}
+    got = [tuple(r) for r in near_duplicate_pairs(files).collect()]
+    assert len(got) == len(set(got)) and {(a, b): j for a, b, j in got} == {k: j for k, j in expect.items() if j >= 0.8}

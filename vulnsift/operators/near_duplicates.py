@@ -1,53 +1,80 @@
-"""Near-duplicate files by MinHash with banding, verified by exact Jaccard similarity.
-
-Each file is a set of consecutive token triples. Files with identical sets are grouped first,
-so copies never blow up a band bucket; one representative per set gets a MinHash signature of
-``bands * rows`` values built from ``xxhash64`` (JVM-side), and sets sharing any band become
-candidates. Every candidate pair is checked with the exact Jaccard of the two sets, so no
-reported pair is below the threshold; with 10 bands of 4 rows, pairs at 0.8 are found with
-probability about 0.995 and pairs at 0.9 about 0.99998.
+"""Near-duplicate files: every pair whose exact Jaccard similarity reaches a threshold.
+
+Each file is a set of consecutive token triples. Files with identical sets are grouped first, so
+copies are compared once. In any one order of all triples, two sets that are similar enough share a
+triple among the first few of each. Rare triples come first here, so common code brings no sets
+together. Every pair found is checked with the exact Jaccard of the two sets.
+
+All joins are sort-merge joins. Spark guesses the size of a side from the compressed files, far too
+low for triples, and would send them through the driver to every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BANDS = 10
-ROWS = 4
+from vulnsift import workspace
+
+#: Triples whose frequency is known: the most frequent ones among one in ``SAMPLED`` sets. What is
+#: known only decides how many pairs are checked, not which are found.
+KNOWN = 100_000
+SAMPLED = 16
+
+
+def _rarest(hashes: Column, sets: DataFrame, threshold: float) -> Column:
+    """The first triples of each set, rare ones first: as many as a similar set can't do without."""
+    common = (sets.filter(F.pmod("set_id", F.lit(SAMPLED)) == 0).select(F.explode(hashes).alias("triple"))
+              .groupBy("triple").count().filter("count > 1").orderBy(F.desc("count"), "triple").limit(KNOWN).collect())
+    known = np.array(sorted((r["triple"], r["count"]) for r in common) or [(0, 0)], np.int64)
 
+    @F.pandas_udf("array<bigint>")
+    def first(column: pd.Series) -> pd.Series:
+        def of(triples: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(known[:, 0], triples), len(known) - 1)
+            frequency = np.where(known[at, 0] == triples, known[at, 1], 0)
+            # Rounding must not make this one too few.
+            n = len(triples) - math.ceil(threshold * len(triples) - 1e-6) + 1
+            return triples[np.lexsort((triples, frequency))[:n]]
+        return column.map(of)
 
-def _signature(shingles: str, n: int) -> F.Column:
-    hashed = F.transform(F.col(shingles), lambda s: F.xxhash64(s))
-    return F.array(*[F.array_min(F.transform(hashed, lambda h, i=i: F.xxhash64(h, F.lit(i))))
-                     for i in range(n)])
+    return first(hashes)
 
 
-def near_duplicate_pairs(files: DataFrame, threshold: float = 0.8, bands: int = BANDS,
-                         rows: int = ROWS) -> DataFrame:
+def near_duplicate_pairs(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs (file_id_a < file_id_b) from different repositories with Jaccard >= threshold.
 
     ``files`` has file_id, repo_url and ``shingles`` (a distinct, non-empty string array).
     """
+    # Sets are read several times; making them from code takes longer than that.
+    path = workspace.fresh_path(files.sparkSession, "shingles")
     keyed = files.withColumn("set_id", F.xxhash64(F.array_sort("shingles")))
-    reps = (keyed.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-            .withColumn("sig", _signature("shingles", bands * rows)))
-    band_keys = reps.select("set_id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
-    left = band_keys.select("band", "bucket", F.col("set_id").alias("set_a"))
-    right = band_keys.select("band", "bucket", F.col("set_id").alias("set_b"))
-    candidates = (left.join(right, ["band", "bucket"]).filter(F.col("set_a") < F.col("set_b"))
+    keyed.write.parquet(path)
+    keyed = files.sparkSession.read.schema(keyed.schema).parquet(path)
+    reps = keyed.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
+    keys = reps.select("set_id", F.size("shingles").alias("n"),
+                       F.posexplode(_rarest(hashes, reps, threshold)).alias("before", "triple"))
+    left = keys.select("triple", F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), (F.col("n") - F.col("before")).alias("rest_a"))
+    right = keys.select("triple", F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), (F.col("n") - F.col("before")).alias("rest_b"))
+    # Nothing before the first triple that two sets share is common to them, so enough must be left.
+    enough = F.least("rest_a", "rest_b") >= threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b")) - 1e-6
+    candidates = (left.join(right.hint("merge"), "triple").filter((F.col("set_a") < F.col("set_b")) & enough)
                   .select("set_a", "set_b").distinct())
     sa = reps.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sh_a"))
     sb = reps.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("sh_b"))
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     jac = inter / (F.size("sh_a") + F.size("sh_b") - inter)
-    similar = (candidates.join(sa, "set_a").join(sb, "set_b")
+    similar = (candidates.join(sa.hint("merge"), "set_a").join(sb.hint("merge"), "set_b")
                .select("set_a", "set_b", jac.alias("jaccard"))
                .filter(F.col("jaccard") >= threshold))
     members = keyed.select("set_id", "file_id", "repo_url").distinct()
-    one = members.select(F.col("set_id").alias("set_a"), F.col("file_id").alias("a"), F.col("repo_url").alias("repo_a"))
-    other = members.select(F.col("set_id").alias("set_b"), F.col("file_id").alias("b"), F.col("repo_url").alias("repo_b"))
+    one = members.hint("merge").select(F.col("set_id").alias("set_a"), F.col("file_id").alias("a"), F.col("repo_url").alias("repo_a"))
+    other = members.hint("merge").select(F.col("set_id").alias("set_b"), F.col("file_id").alias("b"), F.col("repo_url").alias("repo_b"))
     elsewhere = F.col("repo_a") != F.col("repo_b")
     # Files of one set are alike; the join itself makes each of their pairs once.
     within = one.join(other, (F.col("set_a") == F.col("set_b")) & (F.col("a") < F.col("b")) & elsewhere)
