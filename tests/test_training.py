@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnsift.operators import features, metrics, split
+from vulnsift.operators import model as forest
 from vulnsift.plans import training
 
 
@@ -127,3 +128,13 @@ def test_cross_validation(spark, sf0001, scratch):
     for fold, (n, share) in accuracy.items():
         right = [r["prediction"] == r["label"] for r in rows if fold is None or r["fold"] == fold]
         assert (n, round(share, 9)) == (len(right), round(sum(right) / len(right), 9))
+
+
+@pytest.mark.parametrize("parts", [1, 64])
+def test_trees_are_fitted_on_one_part_for_each_core(spark, monkeypatch, parts):
+    fitted, fit = [], forest.RandomForestClassifier.fit
+    monkeypatch.setattr(forest.RandomForestClassifier, "fit",
+                        lambda self, rows: fitted.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    train = spark.createDataFrame([(f"eval word{i % 3}", i % 2) for i in range(40)], "code_snippet string, label int")
+    forest.fit_model(train.repartition(parts), n_trees=2)
+    assert fitted == [spark.sparkContext.defaultParallelism]
