@@ -59,6 +59,7 @@ def test_source_tree_keeps_hidden_underscore_and_empty_files(spark, scratch):
 
 
 def test_source_tree_by_address_and_what_cannot_be_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(source_tree, "OPEN_BYTES", 1 << 20)
     monkeypatch.setattr(source_tree, "SHARE_BYTES", 1 << 21)  # two files in a share
     top = os.path.join(scratch, "a repo")
     os.makedirs(f"{top}/sub")
@@ -82,6 +83,13 @@ def test_source_tree_by_address_and_what_cannot_be_read(spark, scratch, monkeypa
     assert missing[:2] == ("missing", None) and "no such" in missing[2]
 
 
+def test_small_files_share_a_task(spark, scratch):
+    for i in range(300):
+        open(f"{scratch}/{i}.py", "w").close()
+    tree = read_source_tree(spark.createDataFrame([("r", scratch)], "target string, root string"))
+    assert tree.count() == 300 and tree.rdd.getNumPartitions() == 1
+
+
 def test_an_unreadable_folder_gives_an_error_row(monkeypatch, scratch):
     os.makedirs(f"{scratch}/r/closed")
     open(f"{scratch}/r/a.py", "wb").close()

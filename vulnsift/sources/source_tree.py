@@ -28,7 +28,7 @@ TREE_SCHEMA = "target STRING, root STRING, file STRING, content BINARY, size_byt
 SHARE_BYTES = 128 << 20
 HELD_BYTES = 32 << 20
 #: What opening a file costs, in bytes read meanwhile.
-OPEN_BYTES = 1 << 20
+OPEN_BYTES = 1 << 16
 LISTED_AT_ONCE = 10_000
 
 
@@ -43,7 +43,7 @@ def file_system(root: str) -> tuple[fs.FileSystem, str]:
 
 def _leads_out(system: fs.FileSystem, path: str, top: str) -> bool:
     """Whether a link in an untrusted checkout points at something outside of it."""
-    if not isinstance(system, fs.LocalFileSystem) or path == top:
+    if not isinstance(system, fs.LocalFileSystem) or path == top or not os.path.islink(path):
         return False
     return os.path.commonpath([os.path.realpath(path), os.path.realpath(top)]) != os.path.realpath(top)
 
@@ -131,7 +131,9 @@ def read_source_tree(roots: DataFrame) -> DataFrame:
     """
     spark = roots.sparkSession
     path = workspace.fresh_path(spark, "listings")
-    roots.select("target", "root").mapInArrow(_list_files, LISTED_SCHEMA).write.parquet(path)
+    # The table of roots is small and would be listed by a single task.
+    dealt = roots.select("target", "root").repartition(4 * spark.sparkContext.defaultParallelism)
+    dealt.mapInArrow(_list_files, LISTED_SCHEMA).write.parquet(path)
     listed = spark.read.schema(LISTED_SCHEMA).parquet(path)
     shares = listed.select("share").distinct().count()
     return listed.repartition(max(shares, 1), "share").mapInArrow(_read_files, TREE_SCHEMA)
