@@ -137,4 +137,7 @@ def test_trees_are_fitted_on_one_part_for_each_core(spark, monkeypatch, parts):
                         lambda self, rows: fitted.append(rows.rdd.getNumPartitions()) or fit(self, rows))
     train = spark.createDataFrame([(f"eval word{i % 3}", i % 2) for i in range(40)], "code_snippet string, label int")
     forest.fit_model(train.repartition(parts), n_trees=2)
-    assert fitted == [spark.sparkContext.defaultParallelism]
+    monkeypatch.setattr(forest, "PART_ROWS", 1)
+    forest.fit_model(train.repartition(parts), n_trees=2)
+    cores = spark.sparkContext.defaultParallelism
+    assert fitted == [cores, max(cores, 40)]
